@@ -57,7 +57,7 @@ def _norm(v, digits):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
@@ -73,14 +73,22 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
-def rows_equal(spark_df, con, sql, digits=6):
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_equal(spark_df, con, sql, digits=12):
     """Compare a Spark result with DuckDB's answer as multisets of rounded rows."""
     cols = spark_df.columns
     got = [tuple(_norm(r[c], digits) for c in cols) for r in spark_df.collect()]
     rel = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql}) q")
     want = [tuple(_norm(v, digits) for v in r) for r in rel.fetchall()]
-    got.sort(key=_key)
-    want.sort(key=_key)
+    got.sort(key=lambda r: _key(_norm(r, 6)))
+    want.sort(key=lambda r: _key(_norm(r, 6)))
     assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"
+        assert _close(g, w), f"first difference:\n spark  {g}\n duckdb {w}"

@@ -67,6 +67,7 @@ def ratio_features(apps: DataFrame) -> DataFrame:
     scores = F.filter(F.array("ext_source_1", "ext_source_2", "ext_source_3"), lambda x: x.isNotNull())
     m = array_moments(scores)
     std = F.when(m["n"] >= 2, F.sqrt(m["m2"] / (m["n"] - 1)))
+    mean = F.when(m["n"] > 0, m["mean"])
     dv = lambda a, b: F.try_divide(F.col(a).cast("double") if isinstance(a, str) else a,
                                    F.col(b).cast("double") if isinstance(b, str) else b)
     out = kept.join(by_org, "organization_type", "left").select(
@@ -78,7 +79,7 @@ def ratio_features(apps: DataFrame) -> DataFrame:
         dv("days_employed", "days_birth").alias("employ_to_birth"),
         dv("amt_annuity", 1 + F.col("amt_income_total")).alias("annuity_to_income"),
         (F.col("ext_source_1") * F.col("ext_source_2") * F.col("ext_source_3")).alias("sources_prod"),
-        m["mean"].alias("ext_sources_mean"),
+        mean.alias("ext_sources_mean"),
         std.alias("_std"),
         dv("amt_credit", "amt_income_total").alias("credit_to_income"))
     fallback = out.agg(F.avg("_std")).scalar()

@@ -14,8 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureworks.functions.rows import (is_real, nonzero_log_mean, pack, row_stat_bank as bank,
-                                         row_stats)
+from featureworks.functions.rows import (ROW_STAT_NAMES, is_real, nonzero_log_mean, pack,
+                                         row_stat_bank as bank, with_row_stats)
 from featureworks.operators.leaks import (compiled_value, first_hits, leak_table,
                                           shifted_match)
 from featureworks.operators.windows import global_rank
@@ -51,16 +51,12 @@ def synthetic_row_flags(spark: SparkSession, folder: str) -> DataFrame:
                      (~is_real(pack(VALUE_COLUMNS))).alias("synthetic"))
 
 
-ROW_STAT_COLUMNS = ["sum", "mean", "std", "std_undivided", "zeros", "median", "nz_sum", "nz_mean",
-                    "nz_median", "nz_std", "nz_kurt", "log_nz_sum", "log_nz_mean",
-                    "log_nz_median", "nz_log_mean", "nz_log_mean_exp"]
+ROW_STAT_COLUMNS = ROW_STAT_NAMES
 
 
 def row_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per row: statistics with zeros included and over non-zero values."""
-    df = _wide(spark, folder).select("id", pack(VALUE_COLUMNS).alias("vals"))
-    stats = row_stats(F.col("vals"))
-    return df.select("id", *[stats[c].alias(c) for c in ROW_STAT_COLUMNS])
+    return with_row_stats(_wide(spark, folder), "id", pack(VALUE_COLUMNS))
 
 
 def row_stat_bank(spark: SparkSession, folder: str) -> DataFrame:

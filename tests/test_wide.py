@@ -28,10 +28,9 @@ def test_matches_reference_sql(spark, root, scale, job, sql):
 
 def test_row_statistics_worked_example(spark):
     from pyspark.sql import functions as F
-    from featureworks.functions.rows import row_stats
-    df = spark.createDataFrame([([0.0, 1.0, 2.0, 4.0, 9.0, 0.0],)], "v array<double>")
-    s = row_stats(F.col("v"))
-    r = df.select(*[s[k].alias(k) for k in s]).first()
+    from featureworks.functions.rows import with_row_stats
+    df = spark.createDataFrame([("a", [0.0, 1.0, 2.0, 4.0, 9.0, 0.0])], "id string, v array<double>")
+    r = with_row_stats(df, "id", F.col("v")).first()
     assert r["sum"] == 16 and r["zeros"] == 2 and r["median"] == 1.5
     assert r["std"] == pytest.approx(3.444803, abs=1e-6)
     assert r["nz_mean"] == 4 and r["nz_median"] == 3

@@ -19,7 +19,7 @@ from featureworks.functions.rows import (ROW_STAT_NAMES, is_real, nonzero_log_me
 from featureworks.operators.leaks import (compiled_value, first_hits, leak_table,
                                           shifted_match)
 from featureworks.operators.windows import global_rank
-from featureworks.session import use_utc, work_path
+from featureworks.session import spread, use_utc, work_path
 from featureworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -56,12 +56,12 @@ ROW_STAT_COLUMNS = ROW_STAT_NAMES
 
 def row_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per row: statistics with zeros included and over non-zero values."""
-    return with_row_stats(_wide(spark, folder), "id", pack(VALUE_COLUMNS))
+    return with_row_stats(spread(_wide(spark, folder)), "id", pack(VALUE_COLUMNS))
 
 
 def row_stat_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Per (row, view): 26 statistics of six views of the row's non-zero values."""
-    df = _wide(spark, folder)
+    df = spread(_wide(spark, folder))
     return bank(df, "id", pack(VALUE_COLUMNS))
 
 

@@ -65,3 +65,21 @@ def ensure_checkpoint_dir(spark: SparkSession, local_dir: str | None = None) ->
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df, keys=None):
+    """Spread CPU-heavy work over every core of the cluster.
+
+    Small inputs arrive as one scan partition, and adaptive execution merges
+    small shuffles into one partition; for per-row array work or per-key
+    Python solvers that would serialise everything into one task.  An explicit
+    repartition to the default parallelism (by key when given, so a following
+    ``groupBy(key)`` reuses it) keeps all cores busy; explicit partition counts
+    are not merged by adaptive execution.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if keys:
+        return df.repartition(n, *keys)
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)

@@ -36,7 +36,7 @@ def build_session(master: str = "local[*]", app: str = "featureworks",
 
 def use_utc(spark: SparkSession) -> None:
     """All tables carry UTC instants; calendar parts are taken in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", "") != "UTC":
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 

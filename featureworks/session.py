@@ -46,9 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(or call ensure_checkpoint_dir in local runs)")
+        # The warehouse folder is the session's other shared location.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/featureworks-work"
     return root.rstrip("/")
 
 
@@ -62,6 +61,12 @@ def ensure_checkpoint_dir(spark: SparkSession, local_dir: str | None = None) ->
     return root
 
 
+def context_checkpoints(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the session's shared checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -68,7 +68,8 @@ def _with_bucket(df: DataFrame, value: str, group: Sequence[str], n_buckets: int
 
 def global_rank(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
                 bucket: Column | None = None, value: str | None = None,
-                n_buckets: int = 256, name: str = "rank", start: int = 1) -> DataFrame:
+                n_buckets: int = 256, name: str = "rank", start: int = 1,
+                broadcast_offsets: bool = True) -> DataFrame:
     """Consecutive row numbers in a total order, per group.
 
     ``bucket`` must be non-decreasing in ``order`` (for example the top bits of
@@ -85,11 +86,33 @@ def global_rank(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     w_off = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
     w = Window.partitionBy(*keys).orderBy(*order)
-    out = data.join(F.broadcast(offsets), keys, "left")
+    # the offsets table has one row per (group, bucket); it is broadcast only
+    # when the groups are few (a bounded number of classes or columns)
+    out = data.join(F.broadcast(offsets) if broadcast_offsets else offsets, keys, "left")
     return (out.withColumn(name, (F.col("_offset") + F.row_number().over(w) - 1 + start))
             .drop("_bucket", "_offset"))
 
 
+def neighbours(df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: str,
+               prev_name: str, next_name: str | None = None) -> DataFrame:
+    """Previous (and next) ``value`` within each key in ``order``, without one task per key.
+
+    Rows are ranked per key through (key, bucket) windows plus per-bucket
+    offsets, then the neighbours are fetched by equi-joins on (key, rank - 1)
+    and (key, rank + 1).  A key holding a large share of the rows is spread
+    over its buckets and over the join's partitions instead of one window task.
+    """
+    ranked = global_rank(df, [F.col(c) for c in order], group=[key], bucket=bucket, name="_rk",
+                         broadcast_offsets=False)
+    look = ranked.select(key, "_rk", F.col(value).alias("_v"))
+    out = ranked.join(look.select(key, (F.col("_rk") + 1).alias("_rk"), F.col("_v").alias(prev_name)),
+                      [key, "_rk"], "left")
+    if next_name:
+        out = out.join(look.select(key, (F.col("_rk") - 1).alias("_rk"), F.col("_v").alias(next_name)),
+                       [key, "_rk"], "left")
+    return out.drop("_rk")
+
+
 def running_totals(df: DataFrame, order: str, sums: Sequence[str], group: Sequence[str] = (),
                    n_buckets: int = 256, suffix: str = "_cum") -> DataFrame:
     """Inclusive cumulative sums of ``sums`` in ascending ``order`` within each group.

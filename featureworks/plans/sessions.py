@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.text import (clean_text, cross_category, flatten_json, hashed_terms,
                                          json_map, parse_compact_date)
+from featureworks.operators.windows import neighbours
 from featureworks.session import use_utc, work_path
 from featureworks.sources.tables import read_all_text
 
@@ -211,11 +212,13 @@ def visitor_revisit_gaps(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_sessions(spark, folder)
     visits = raw.select("fullVisitorId", "sessionId",
                         F.col("visitStartTime").try_cast("bigint").alias("visitStartTime")).distinct()
-    w = Window.partitionBy("fullVisitorId").orderBy("visitStartTime", "sessionId")
     t = F.col("visitStartTime")
-    return visits.select("fullVisitorId", "sessionId", "visitStartTime",
-                         F.floor((t - F.lag(t).over(w)) / 3600).cast("bigint").alias("hours_since_prev"),
-                         F.floor((F.lead(t).over(w) - t) / 3600).cast("bigint").alias("hours_until_next"))
+    day = F.floor(t / 86400)
+    linked = neighbours(visits, "fullVisitorId", ["visitStartTime", "sessionId"], day, "visitStartTime",
+                        "_prev", "_next")
+    return linked.select("fullVisitorId", "sessionId", "visitStartTime",
+                         F.floor((t - F.col("_prev")) / 3600).cast("bigint").alias("hours_since_prev"),
+                         F.floor((F.col("_next") - t) / 3600).cast("bigint").alias("hours_until_next"))
 
 
 def ranked_codes(df: DataFrame, column: str, time: Column) -> DataFrame:

@@ -2,12 +2,39 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from featureworks.llm.decontaminate import contained_items
 from featureworks.llm.near_dedup import near_duplicates
+from featureworks.llm.sentencepiece_codec import encode_documents
 from featureworks.llm.tables import read
+from featureworks.llm.token_counts import count_tokens
+from featureworks.session import work_path
+
+
+def tokenizer(name: str) -> str:
+    """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, counted through a digest cache that this run starts."""
+    return count_tokens(read(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"),
+                        work_path(spark, "token-counts"))
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, with the check that they decode to its text."""
+    return encode_documents(read(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least 80 % of a benchmark item's five-word shingles."""
+    return contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

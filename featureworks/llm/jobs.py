@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from featureworks.llm.decontaminate import contained_items
+from featureworks.llm.language_model import score_texts
+from featureworks.llm.language_network import identify_languages
 from featureworks.llm.near_dedup import near_duplicates
+from featureworks.llm.quality_lines import score_quality
 from featureworks.llm.sentencepiece_codec import encode_documents
 from featureworks.llm.tables import read
 from featureworks.llm.token_counts import count_tokens
@@ -38,3 +41,18 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least 80 % of a benchmark item's five-word shingles."""
     return contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones."""
+    return score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those that name one."""
+    return identify_languages(read(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under models of the corpus."""
+    return score_texts(read(spark, folder, "documents"))

@@ -11,6 +11,7 @@ from featureworks.llm.language_model import score_texts
 from featureworks.llm.language_network import identify_languages
 from featureworks.llm.near_dedup import near_duplicates
 from featureworks.llm.quality_lines import score_quality
+from featureworks.llm.repeated_passages import repeated_passages
 from featureworks.llm.sentencepiece_codec import encode_documents
 from featureworks.llm.tables import read
 from featureworks.llm.token_counts import count_tokens
@@ -56,3 +57,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under models of the corpus."""
     return score_texts(read(spark, folder, "documents"))
+
+
+def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return repeated_passages(read(spark, folder, "documents"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featureworks.llm.decontaminate import contained_items
 from featureworks.llm.language_model import score_texts
 from featureworks.llm.language_network import identify_languages
+from featureworks.llm.line_rules import clean_lines
 from featureworks.llm.near_dedup import near_duplicates
 from featureworks.llm.quality_lines import score_quality
 from featureworks.llm.repeated_passages import repeated_passages
@@ -62,3 +63,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return repeated_passages(read(spark, folder, "documents"))
+
+
+def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether line-first cleaning keeps it."""
+    return clean_lines(read(spark, folder, "documents")).drop("clean_text")

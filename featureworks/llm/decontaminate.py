@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -78,29 +79,56 @@ def _every_other(at: np.ndarray) -> np.ndarray:
     return places[(places - np.repeat(at[:-1], np.diff(at))) & 1 == 0]
 
 
-def _search(index: _Index, shingle_words: int, percent: int):
+def _hits(batch: pa.RecordBatch, index: _Index, shingle_words: int, percent: int) -> list[tuple[int, int, float]]:
+    """(row, item, share of the item's shingles) of every item that a text of the batch contains."""
+    words, first, _ = word_hashes(*text_bytes(batch.column("text")))
+    values, at = shingles(words, first, shingle_words)
+    out, full, of = [], values, -1
+    for text, item in sorted(index.candidates(values, at)):
+        if text != of:
+            full, of = np.unique(values[at[text]:at[text + 1]]), text
+        wanted = index.sets[item]
+        place = np.minimum(np.searchsorted(full, wanted), len(full) - 1)
+        common = int((full[place] == wanted).sum())
+        if 100 * common >= percent * len(wanted):
+            out.append((text, item, common / len(wanted)))
+    return out
+
+
+def _find(*how):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = how[0]
         for batch in slices(batches):
-            words, first, _ = word_hashes(*text_bytes(batch.column("text")))
-            values, at = shingles(words, first, shingle_words)
-            rows, ids, shares, full = [], [], [], {}
-            for text, item in sorted(index.candidates(values, at)):
-                if text not in full:
-                    full = {text: np.unique(values[at[text]:at[text + 1]])}
-                wanted = index.sets[item]
-                place = np.minimum(np.searchsorted(full[text], wanted), len(full[text]) - 1)
-                share = int((full[text][place] == wanted).sum())
-                if 100 * share >= percent * len(wanted):
-                    rows.append(text)
-                    ids.append(index.ids[item])
-                    shares.append(share / len(wanted))
+            hits = _hits(batch, *how)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()),
-                 pa.array(shares, pa.float64())], ["doc_id", "item_id", "containment"])
+                [batch.column("doc_id").take(pa.array([t for t, _, _ in hits], pa.int64())),
+                 pa.array([index.ids[i] for _, i, _ in hits], pa.int64()),
+                 pa.array([share for _, _, share in hits], pa.float64())], ["doc_id", "item_id", "containment"])
 
     return find
 
 
+def _remove(*how):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[t for t, _, _ in _hits(batch, *how)]] = False
+            yield batch.filter(pa.array(clean))
+
+    return remove
+
+
+def _blocks(items: DataFrame, shingle_words: int, size: int) -> Iterator[_Index]:
+    """Indexes of at most `size` items each, of those that have a shingle."""
+    rows = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator()
+    while block := list(islice(rows, size)):
+        words, first, _ = word_hashes(*text_bytes(pa.array([text for _, text in block], pa.large_string())))
+        values, at = distinct(*shingles(words, first, shingle_words, short=False))
+        full = np.flatnonzero(np.diff(at))
+        if len(full):
+            yield _Index([block[i][0] for i in full], [values[at[i]:at[i + 1]] for i in full])
+
+
 def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80,
                     block_items: int = 20_000) -> DataFrame:
     """(doc_id, item_id, containment) where a document holds `percent` or more of an item's word shingles.
@@ -112,23 +140,14 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, p
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, containment double"
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    blocks, ids, texts = [], [], []
+    found = [docs.mapInArrow(_find(index, shingle_words, percent), schema)
+             for index in _blocks(items, shingle_words, block_items)]
+    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
-    def close() -> None:
-        words, first, _ = word_hashes(*text_bytes(pa.array(texts, pa.large_string())))
-        values, at = distinct(*shingles(words, first, shingle_words, short=False))
-        full = np.flatnonzero(np.diff(at))
-        if len(full):
-            index = _Index([ids[i] for i in full], [values[at[i]:at[i + 1]] for i in full])
-            blocks.append(docs.mapInArrow(_search(index, shingle_words, percent), schema))
-        ids.clear()
-        texts.clear()
-
-    for row in items.toLocalIterator():
-        ids.append(row.item_id)
-        texts.append(row.text)
-        if len(ids) == block_items:
-            close()
-    close()
-    return reduce(DataFrame.unionByName, blocks) if blocks else docs.sparkSession.createDataFrame([], schema)
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80,
+                      block_items: int = 20_000) -> DataFrame:
+    """docs without the rows that contained_items reports; columns stay as they are."""
+    for index in _blocks(items, shingle_words, block_items):
+        docs = docs.mapInArrow(_remove(index, shingle_words, percent), docs.schema)
+    return docs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from featureworks.llm.near_dedup import near_duplicates
 from featureworks.llm.quality_lines import score_quality
 from featureworks.llm.repeated_passages import repeated_passages
 from featureworks.llm.sentencepiece_codec import encode_documents
+from featureworks.llm.surrogates import replace_personal_data
 from featureworks.llm.tables import read
 from featureworks.llm.token_counts import count_tokens
 from featureworks.session import work_path
@@ -24,9 +26,15 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key() -> str:
+    """The key of surrogates: SURROGATE_KEY, or a new random one, which nobody can repeat."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
-    return near_duplicates(read(spark, folder, "documents"), shingle_words=3, percent=85)
+    return (near_duplicates(read(spark, folder, "documents"), shingle_words=3, percent=85)
+            .select("doc_id", "n_shingles", "component_id", "kept"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +76,8 @@ def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether line-first cleaning keeps it."""
     return clean_lines(read(spark, folder, "documents")).drop("clean_text")
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of all documents with personal data replaced by surrogates."""
+    return replace_personal_data(read(spark, folder, "documents").select("doc_id", "text"), surrogate_key())

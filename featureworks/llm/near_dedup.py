@@ -136,7 +136,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """Group documents whose shingle sets overlap by at least `percent` of their union.
 
     docs needs doc_id and text; other columns are ignored.  Returns one row per input row: doc_id,
-    n_shingles, component_id (smallest doc_id of the group) and kept (the row carries that id).
+    n_shingles, component_id (smallest doc_id of the group), kept (the row carries that id), and text_key
+    with keeper_key (digests of the row's text and of the text that stands for the group).
     A-Z count as a-z.  A text with fewer words than a shingle is one shingle; a null, empty or
     white-space text has none and is linked with nothing.  Equal texts always share a group.
     Rows with a null doc_id are grouped too; a group of such rows alone has a null component_id.
@@ -149,7 +150,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "doc_id long, text_key string, n_shingles long, node binary, signature binary"), "near-dedup-signatures")
     # Equal sets are one node, so that thousands of copies cost one row from here on.
     nodes = marks.where("n_shingles > 0").groupBy("node").agg(
-        F.min("signature").alias("signature"), F.min(F.struct("doc_id", "text_key")).alias("sample"))
+        F.min("signature").alias("signature"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("sample"))
     step = HASHES // TREES
     orders = F.array(*[
         F.concat(F.unhex(F.lit(f"{t:02x}")), F.substring("signature", 1 + step * t, HASHES),
@@ -186,14 +188,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .where(~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))))
     groups = components(links.unionByName(staged(confirmed(rest), "near-dedup-links")))
 
-    members = marks.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
-    grouped = nodes.select("node", F.col("sample.doc_id").alias("least")).join(groups, "node")
-    smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    labels = grouped.join(smallest, "root").select("node", "component_id")
-    own = nodes.select("node", F.col("sample.doc_id").alias("own_id"))
-    return (members.join(own.join(labels, "node", "left").select(
-                "node", F.coalesce("component_id", "own_id").alias("component_id")), "node", "left")
+    grouped = nodes.select("node", "sample").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keepers = grouped.groupBy("root").agg(F.min("sample").alias("keeper"))
+    labels = grouped.join(keepers, "root").select("node", "keeper")
+    return (marks.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node"))).join(labels, "node", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id"))
+                    F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("keeper.doc_id"))
+                    .alias("component_id"), "text_key",
+                    F.when(F.col("node").isNull(), F.col("text_key")).otherwise(F.col("keeper.text_key"))
+                    .alias("keeper_key"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """docs without all but one row of each group of near_duplicates; columns stay as they are.
+
+    Rows whose text has no words are in no group; of those with the same doc_id and text, one stays.
+    """
+    stay = (near_duplicates(docs, shingle_words, percent).where("kept AND text_key <=> keeper_key")
+            .select(F.col("doc_id").alias("stay_id"), F.col("text_key").alias("stay_key")).distinct())
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col("doc_id").cast("long").alias("stay_id"), F.md5(F.col("text").cast("string")).alias("stay_key"))
+    same = rows["stay_id"].eqNullSafe(stay["stay_id"]) & rows["stay_key"].eqNullSafe(stay["stay_key"])
+    return rows.join(stay, same, "left_semi").dropDuplicates(["stay_id", "stay_key"]).select("row.*")

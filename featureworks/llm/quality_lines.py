@@ -189,3 +189,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, **
     return (docs.mapInArrow(_score(field), f"doc_id {kind}, score double")
             .select("doc_id", held_out("doc_id", 4).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, **sample) -> DataFrame:
+    """The rows of docs that score_quality predicts to be good; columns stay as they are."""
+    field = train_field(docs, labels, **sample)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(field.score(batch.column("text")) >= threshold))
+
+    return docs.mapInArrow(choose, docs.schema) if field else docs

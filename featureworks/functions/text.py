@@ -20,9 +20,15 @@ QUOTES_AND_BRACES = "[\"'{}]"
 
 
 def json_map(c: str | Column) -> Column:
-    """Parse a JSON object into a string map; invalid text or a non-object gives NULL."""
+    """Parse a JSON object into a string map; invalid text or a non-object gives NULL.
+
+    The parser ignores what follows a complete value.  Inside brackets the text has
+    to be one complete value itself.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(col, "map<string,string>", {"mode": "PERMISSIVE"})
+    one = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>",
+                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
 
 
 def nullify_markers(c: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

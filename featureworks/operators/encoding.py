@@ -41,11 +41,11 @@ class Roles:
 
 def infer_roles(df: DataFrame, response: str | None = None, exclude: Sequence[str] = (),
                 max_levels: int = 100) -> Roles:
-    """Role of every predictor from its type and approximate distinct count (one pass)."""
+    """Role of every predictor from its type and exact distinct count (one pass)."""
     cols = [c for c in df.columns if c != response and c not in exclude]
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     stats = df.agg(F.count(F.lit(1)).alias("_n"),
-                   *[F.approx_count_distinct(c).alias(f"{c}__d") for c in cols],
+                   *[F.count_distinct(c).alias(f"{c}__d") for c in cols],
                    *[F.avg(F.length(c)).alias(f"{c}__len") for c in cols if isinstance(dtypes[c], StringType)],
                    *[F.avg(F.col(c).rlike("^https?://").cast("double")).alias(f"{c}__url")
                      for c in cols if isinstance(dtypes[c], StringType)]).first()
@@ -66,7 +66,7 @@ def infer_roles(df: DataFrame, response: str | None = None, exclude: Sequence[st
         elif isinstance(t, StringType):
             if (stats[f"{c}__url"] or 0) > 0.5:
                 roles[c] = "url"
-            elif d >= 0.9 * n and n > 20:
+            elif d >= 0.9 * n:
                 roles[c] = "id"
             elif d <= max_levels:
                 roles[c] = "picklist"

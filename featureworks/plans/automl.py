@@ -45,12 +45,11 @@ def auto_model(spark: SparkSession, folder: str, seed: int = 42, out_dir: str |
     enc = fit_encoder(train, roles, drop_slots=[s for s, _ in dropped])
     data = enc.transform(train, ["sk_id_curr", "target"]).withColumn("label", F.col("target").cast("double"))
     data = assign_folds(data, "sk_id_curr", 3, "target").cache()
-    board = compare_families(data, "label", "fold")
+    chosen: dict[str, dict] = {}
+    board = compare_families(data, "label", "fold", chosen=chosen)
     log.info("leaderboard: %s", board)
     best_family = leaderboard(spark, board).where("best").first()["family"]
-    params = {"logistic": {"regParam": 0.01, "maxIter": 30}, "forest": {"numTrees": 50, "maxDepth": 5},
-              "boosted": {"maxIter": 20, "maxDepth": 3}}[best_family]
-    model = make_estimator(best_family, "classification", **params).fit(data)
+    model = make_estimator(best_family, "classification", **chosen[best_family]).fit(data)
     workflow = PipelineModel(stages=enc.stages(["sk_id_curr", "target"]) + [model])
     workflow.write().overwrite().save(f"{base}/workflow")
     workflow = PipelineModel.load(f"{base}/workflow")

@@ -56,6 +56,6 @@ def session_revenue_model(spark: SparkSession, folder: str, out_dir: str | None
     workflow.write().overwrite().save(f"{base}/model")
     scored = PipelineModel.load(f"{base}/model").transform(score.withColumn("label", F.lit(0.0)))
     visitors = log_space_rollup(scored, "fullVisitorId", "prediction", "PredictedLogRevenue")
-    visitors.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{base}/predictions")
+    visitors.repartition(1).write.mode("overwrite").option("header", True).csv(f"{base}/predictions")
     return spark.read.schema("fullVisitorId string, PredictedLogRevenue double").option(
         "header", True).csv(f"{base}/predictions")

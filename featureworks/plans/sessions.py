@@ -119,7 +119,7 @@ def field_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for c, (op, n) in EXPECTED_KEYS.items():
         keys = F.json_object_keys(F.col(c))
-        nk = F.when(keys.isNull(), F.lit(None)).otherwise(F.size(keys)).cast("int")
+        nk = F.when(json_map(c).isNotNull(), F.size(keys)).cast("int")
         parts.append(raw.select(F.lit(c).alias("column"), nk.alias("n_keys")))
     long = parts[0]
     for p in parts[1:]:
@@ -241,14 +241,13 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_and_drift(train: DataFrame, score: DataFrame, columns: Sequence[str],
-                   numeric: Sequence[str], bins: int = 20, top: int = 50,
+                   numeric: Sequence[str], bins: int = 20,
                    max_empty: float = 0.99, max_fill_diff: float = 0.2,
                    max_divergence: float = 0.1) -> DataFrame:
     """Per column: fill rates in both periods and the Jensen-Shannon divergence of values.
 
-    Numbers are binned on fixed-width bins over their joint range; text keeps
-    its most frequent levels and folds the rest into one 'other' level, so
-    every row still counts.
+    Numbers are binned on fixed-width bins over their joint range; every
+    distinct text is a level of its own.
     """
     def long(df, tag):
         cols = [F.col(c).cast("string").alias(c) for c in columns]
@@ -265,12 +264,7 @@ def fill_and_drift(train: DataFrame, score: DataFrame, columns: Sequence[str],
     txt = both.where(~F.col("column").isin(*numeric)).withColumn("level", F.col("value"))
     levels = num.select("column", "period", "level").unionByName(txt.select("column", "period", "level"))
     counts = levels.groupBy("column", "level", "period").agg(F.count(F.lit(1)).alias("n"))
-    per_level = counts.groupBy("column", "level").agg(F.sum("n").alias("_tot"))
-    w = Window.partitionBy("column").orderBy(F.col("_tot").desc(), F.col("level"))
-    keep = per_level.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).select("column", "level")
-    folded = counts.join(keep.withColumn("_k", F.lit(True)), ["column", "level"], "left").withColumn(
-        "level", F.when(F.col("_k") | F.col("level").isNull(), F.col("level")).otherwise(F.lit("\u0000other")))
-    dist = folded.groupBy("column", "level").agg(
+    dist = counts.groupBy("column", "level").agg(
         F.sum(F.when(F.col("period") == "train", F.col("n"))).alias("a"),
         F.sum(F.when(F.col("period") == "score", F.col("n"))).alias("b"))
     tot = dist.groupBy("column").agg(F.sum("a").alias("ta"), F.sum("b").alias("tb"),

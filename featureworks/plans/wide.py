@@ -201,7 +201,7 @@ def leak_recovery(spark: SparkSession, folder: str, out_dir: str | None = None)
             .otherwise(F.coalesce(F.col("fallback"), F.lit(0.0)))
         preds = base.where(F.col("target").isNull()).select("id", value.alias("target"))
         out_dir = out_dir or work_path(spark, "leak_recovery")
-        preds.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+        preds.repartition(1).write.mode("overwrite").option("header", True).csv(out_dir)
         return spark.read.schema("id string, target double").option("header", True).csv(out_dir)
     finally:
         base.unpersist()

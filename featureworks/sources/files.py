@@ -74,7 +74,7 @@ def read_whitespace_table(spark: SparkSession, path: str, schema: Sequence[tuple
 def rewrite_delimited(spark: SparkSession, src: str, dst: str, index: int, expr, sep: str = ",") -> DataFrame:
     """Read text lines, replace field ``index`` (0-based) by ``expr(field)``, write lines."""
     lines = spark.read.text(src)
-    parts = F.split(F.col("value"), sep, -1)
+    parts = F.split(F.col("value"), "\\Q" + sep.replace("\\E", "\\E\\\\E\\Q") + "\\E", -1)
     new = F.transform(parts, lambda x, i: F.when(i == index, expr(x)).otherwise(x))
     out = lines.select(F.array_join(new, sep).alias("value"))
     out.write.mode("overwrite").text(dst)
@@ -96,7 +96,7 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a CSV with header; one part file only on request."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
 
 

@@ -14,6 +14,7 @@ CASES = [
     (L.card_date_features, L.CARD_DATE_FEATURES_SQL),
     (L.dedupe_card_txns, L.DEDUPE_CARD_TXNS_SQL),
     (L.card_subset_by_txns, L.CARD_SUBSET_BY_TXNS_SQL),
+    (L.card_two_level_rollup, L.CARD_TWO_LEVEL_ROLLUP_SQL),
 ]
 
 

@@ -83,8 +83,8 @@ class Codec:
         self.differing: set[str] = set()
         self.memory = Memory(self._encode)
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each part by Tokenizers, compared with those of SentencePiece."""
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each part by Tokenizers, compared with those of SentencePiece; as bytes, which take least memory."""
         plain = [w for w in words if w and " " not in w and MARK not in w] if self.cut else []
         # Many short calls are slow, so plain parts are encoded in rows and cut at their space marks.
         rows = [" ".join(plain[i:i + 200]) for i in range(0, len(plain), 200)]
@@ -98,7 +98,7 @@ class Codec:
         for word, ids in zip(words, self.other.encode(words, num_threads=1)):
             if own[word].tolist() != ids:
                 self.differing.add(word)
-            out.append(np.array(ids if word else [self.space], np.int32))  # empty: a space at the end of a text
+            out.append(np.array(ids if word else [self.space], np.int32).tobytes())  # empty: a space at the end of a text
         return out
 
     def _batch(self, texts: list[str]) -> list:
@@ -108,7 +108,7 @@ class Codec:
         """Ids of each text, and how many of its parts the two libraries encode differently."""
         words = [(parts(t) if self.cut else [t]) if t else [] for t in texts]
         known = self.memory.learn(chain.from_iterable(words))
-        ids = [np.concatenate(list(map(known.__getitem__, w))) if w else np.zeros(0, np.int32) for w in words]
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
         return ids, [sum(x in self.differing for x in w) if self.differing else 0 for w in words]
 
     def decode(self, ids: list[int]) -> str:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 
 MARK = "▁"
 _CUT = re.compile("(?<=[^ ▁]) ")
-REMEMBERED = 400_000  # parts that a worker takes up before it forgets those not met since
+REMEMBERED = 250_000  # parts that a worker takes up before it forgets those not met since
 
 
 def splits_at_spaces(pieces: list[str]) -> bool:

@@ -89,19 +89,29 @@ def _region_pairs(rows: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarra
 
 
 def _candidates(floor: float):
+    """Candidate pairs of sorted rows; the first and last rows of each partition follow, with their place."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, nodes = np.zeros((0, HASHES + 1), np.uint8), np.zeros((0, 16), np.uint8)
+        first = rows, nodes
         for batch in batches:
+            new = (binary_rows(batch.column("place"), np.uint8, HASHES + 1),
+                   binary_rows(batch.column("node"), np.uint8, 16))
+            if len(first[0]) < NEIGHBOURS:
+                first = tuple(np.concatenate((x, y))[:NEIGHBOURS] for x, y in zip(first, new))
             # The last rows before this batch are still neighbours of its first ones.
-            rows = np.concatenate((rows[-NEIGHBOURS:], binary_rows(batch.column("place"), np.uint8, HASHES + 1)))
-            nodes = np.concatenate((nodes[-NEIGHBOURS:], binary_rows(batch.column("node"), np.uint8, 16)))
+            rows, nodes = (np.concatenate((x[-NEIGHBOURS:], y)) for x, y in zip((rows, nodes), new))
             if len(rows) < 2:
                 continue
             i, j = _region_pairs(rows, floor)
             # Orders rotate the signature, which leaves the share of equal values as it is.
             alike = (rows[i, 1:] == rows[j, 1:]).mean(1)
-            yield pa.RecordBatch.from_arrays([binary_column(nodes[i]), binary_column(nodes[j]), pa.array(alike)],
-                                             ["a", "b", "alike"])
+            yield pa.RecordBatch.from_arrays(
+                [binary_column(nodes[i]), binary_column(nodes[j]), pa.array(alike), pa.nulls(len(i), pa.binary())],
+                ["a", "b", "alike", "place"])
+        for place, node in (first, (rows[-NEIGHBOURS:], nodes[-NEIGHBOURS:])):
+            yield pa.RecordBatch.from_arrays(
+                [binary_column(node), binary_column(node), pa.nulls(len(node), pa.float64()), binary_column(place)],
+                ["a", "b", "alike", "place"])
 
     return pair
 
@@ -157,11 +167,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.concat(F.unhex(F.lit(f"{t:02x}")), F.substring("signature", 1 + step * t, HASHES),
                  F.substring("signature", 1, step * t)) for t in range(TREES)])
     forest = nodes.select("node", F.explode(orders).alias("place")).repartitionByRange("place", "node")
-    pairs = staged(
-        forest.sortWithinPartitions("place", "node")
-        .mapInArrow(_candidates(percent / 100 - SLACK), "a binary, b binary, alike double")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("alike").alias("alike")),
-        "near-dedup-candidates")
+    search = _candidates(percent / 100 - SLACK), "a binary, b binary, alike double, place binary"
+    found = staged(
+        forest.sortWithinPartitions("place", "node").mapInArrow(*search)
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "place")
+        .agg(F.max("alike").alias("alike")), "near-dedup-candidates")
+    # Neighbours on either side of a partition border meet here: a few rows of each partition, by order.
+    borders = (found.where("place IS NOT NULL").select(F.col("a").alias("node"), "place")
+               .repartition(F.substring("place", 1, 1)).sortWithinPartitions("place", "node"))
+    across = staged(borders.mapInArrow(*search).where("place IS NULL"), "near-dedup-borders")
+    pairs = found.where("place IS NULL").unionByName(across).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike")
 
     wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
               .join(nodes.select("node", "sample"), "node")

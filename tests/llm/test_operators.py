@@ -12,6 +12,7 @@ import zlib
 
 import pytest
 
+from featureworks.llm import near_dedup
 from featureworks.llm.components import components
 from featureworks.llm.decontaminate import contained_items, drop_contaminated
 from featureworks.llm.language_model import score_texts
@@ -99,6 +100,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert left.count() == len(set(group))
 
 
+def test_near_duplicates_meet_across_partition_borders(spark, monkeypatch):
+    # One sorted order in partitions of about two rows: many neighbours lie in different ones.
+    monkeypatch.setattr(near_dedup, "TREES", 1)
+    texts = []
+    for g in range(30):
+        base = prose(g, 1500)
+        texts += [(2 * g + 1, base), (2 * g + 2, base + " and one more")]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts), 3, 85).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {i: i - (i + 1) % 2 for i, _ in texts}
+
+
 def test_token_counts_and_cache(spark):
     from sentencepiece import SentencePieceProcessor
 

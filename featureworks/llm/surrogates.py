@@ -6,7 +6,7 @@ same entity gets the same surrogate in every document, and different entities ge
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.llm.tables import staged
@@ -103,18 +103,17 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     A surrogate that equals another one, or any real value, is drawn again until all are distinct.
     """
     pending = values.select("value", _kind(F.col("value")).alias("kind"), F.lit(0).alias("attempt"))
-    real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+    # Real values and surrogates in use come first among equals, so that no drawn one can win against them.
+    taken = values.select(F.col("value").alias("surrogate"))
+    equals = Window.partitionBy("surrogate").orderBy(F.col("value").asc_nulls_first())
     done = None
     for _ in range(ATTEMPTS):
-        drawn = _surrogate(pending, key).join(real, "surrogate", "left")
-        if done is not None:
-            drawn = drawn.join(done.select("surrogate", F.lit(True).alias("used")), "surrogate", "left")
-            drawn = drawn.withColumn("real", F.coalesce("real", "used")).drop("used")
-        first = drawn.where("real IS NULL").groupBy("surrogate").agg(F.min("value").alias("first"))
-        drawn = staged(drawn.join(first, "surrogate", "left")
-                       .withColumn("won", F.coalesce(F.col("value") == F.col("first"), F.lit(False))), "surrogates")
+        drawn = _surrogate(pending, key).unionByName(taken, allowMissingColumns=True)
+        drawn = staged(drawn.withColumn("place", F.row_number().over(equals)).where("value IS NOT NULL")
+                       .withColumn("won", F.col("place") == 1).drop("place"), "surrogates")
         won = drawn.where("won").select("value", "surrogate")
         done = won if done is None else done.unionByName(won)
+        taken = taken.unionByName(won.select("surrogate"))
         pending = drawn.where("NOT won").select("value", "kind", (F.col("attempt") + 1).alias("attempt"))
         if pending.isEmpty():
             return done

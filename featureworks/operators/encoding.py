@@ -7,8 +7,8 @@ and freezes them into SQL expressions; the fitted encoder is an MLlib
 reloaded with the model and applied to any number of rows without Python.
 
 Rules: real numbers get mean fill and a missing flag; integers mode fill and a
-flag; binaries 0 fill and a flag; categories and ids their top levels (at
-most 20, each with at least 10 rows) plus 'other' and 'missing'; dates the
+flag; binaries 0 fill and a flag; categories and ids their top levels plus
+'other' and 'missing'; dates the
 days to a reference date and their weekday on the unit circle; date lists the
 days since first and last and an empty flag; text and URLs hashed tokens and
 the URL host.
@@ -22,15 +22,12 @@ from typing import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DateType, NumericType, StringType,
                                TimestampType, IntegralType)
 
 log = logging.getLogger(__name__)
-TOP_LEVELS = 20
-MIN_SUPPORT = 10
-TEXT_WIDTH = 32
 
 
 @dataclass
@@ -90,6 +87,7 @@ def _lit(v) -> str:
 @dataclass
 class FittedEncoder:
     expressions: list[tuple[str, str]]  # (slot name, SQL expression)
+    shared: list[tuple[str, str]] = field(default_factory=list)  # columns that several slots read
 
     @property
     def slots(self) -> list[str]:
@@ -97,7 +95,8 @@ class FittedEncoder:
 
     def sql(self, keep: Sequence[str]) -> str:
         cols = [_q(k) for k in keep] + [f"CAST({e} AS DOUBLE) AS {_q(n)}" for n, e in self.expressions]
-        return f"SELECT {', '.join(cols)} FROM __THIS__"
+        inner = ", ".join(["*"] + [f"{e} AS {_q(n)}" for n, e in self.shared])
+        return f"SELECT {', '.join(cols)} FROM (SELECT {inner} FROM __THIS__)"
 
     def stages(self, keep: Sequence[str], out: str = "features") -> list:
         return [SQLTransformer(statement=self.sql(keep)),
@@ -108,23 +107,28 @@ class FittedEncoder:
 
 
 def fit_encoder(df: DataFrame, roles: Roles, as_of: str = "2025-06-01",
-                drop_slots: Sequence[str] = ()) -> FittedEncoder:
-    """Collect per-column statistics on ``df`` (training rows) and freeze the expressions."""
+                drop_slots: Sequence[str] = (), top_levels: int = 20, min_support: int = 10,
+                text_width: int = 32) -> FittedEncoder:
+    """Collect per-column statistics on ``df`` (training rows) and freeze the expressions.
+
+    A category or id column gets a slot for each of its ``top_levels`` most
+    frequent levels that have ``min_support`` rows or more; all others count as
+    'other'.  The tokens of a text are counted in ``text_width`` hashed slots.
+    """
     r = roles.roles
     numeric = [c for c, k in r.items() if k in ("real", "integral")]
     cats = [c for c, k in r.items() if k in ("picklist", "id")]
     binaries = [c for c, k in r.items() if k == "binary"]
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"{c}__mean") for c in numeric if r[c] == "real"],
-                   *[F.mode(F.col(c)).alias(f"{c}__mode") for c in numeric if r[c] == "integral"]).first() \
+                   *[F.mode(F.col(c), deterministic=True).alias(f"{c}__mode") for c in numeric if r[c] == "integral"]).first() \
         if numeric else None
     levels: dict[str, list] = {}
     if cats:
         long = df.select(*[F.col(c).cast("string").alias(c) for c in cats]).unpivot([], cats, "c", "v") \
             .where(F.col("v").isNotNull())
-        counts = long.groupBy("c", "v").count().where(F.col("count") >= MIN_SUPPORT)
-        from pyspark.sql import Window
+        counts = long.groupBy("c", "v").count().where(F.col("count") >= min_support)
         w = Window.partitionBy("c").orderBy(F.col("count").desc(), F.col("v"))
-        top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= TOP_LEVELS).collect()
+        top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top_levels).collect()
         for row in top:
             levels.setdefault(row["c"], []).append(row["v"])
     bin_levels: dict[str, str] = {}
@@ -133,6 +137,7 @@ def fit_encoder(df: DataFrame, roles: Roles, as_of: str = "2025-06-01",
         got = df.select(*[F.max(c).alias(c) for c in str_bins]).first()
         bin_levels = {c: got[c] for c in str_bins}
     exprs: list[tuple[str, str]] = []
+    shared: list[tuple[str, str]] = []
     for c, k in r.items():
         qc = _q(c)
         if k == "real":
@@ -169,12 +174,14 @@ def fit_encoder(df: DataFrame, roles: Roles, as_of: str = "2025-06-01",
                       (f"{c}__empty", f"CAST(coalesce(size({qc}), 0) <= 0 AS INT)")]
         elif k in ("text", "url"):
             toks = f"filter(split(lower(coalesce({qc}, '')), '[^\\\\p{{L}}\\\\p{{N}}]+'), t -> t <> '')"
-            for j in range(TEXT_WIDTH):
-                exprs.append((f"{c}__h{j}", f"size(filter({toks}, t -> pmod(hash(t), {TEXT_WIDTH}) = {j}))"))
+            # Split and hash each text once, not once per slot.
+            shared.append((f"{c}__buckets", f"transform({toks}, t -> pmod(hash(t), {text_width}))"))
+            for j in range(text_width):
+                exprs.append((f"{c}__h{j}", f"size(filter({_q(c + '__buckets')}, b -> b = {j}))"))
             if k == "url":
                 exprs.append((f"{c}__has_host", f"CAST(try_parse_url({qc}, 'HOST') IS NOT NULL AS INT)"))
     exprs = [(n, e) for n, e in exprs if n not in set(drop_slots)]
-    return FittedEncoder(exprs)
+    return FittedEncoder(exprs, shared)
 
 
 def slot_checks(encoded: DataFrame, label: str, slots: Sequence[str], min_variance: float = 1e-5,

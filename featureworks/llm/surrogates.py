@@ -14,7 +14,7 @@ from featureworks.llm.tables import staged
 # What is looked for, in order of precedence.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"""(?:password|passwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,2}["']?[^\s"']{6,}""",
+    "secret": r"""(?i:password|passwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,2}["']?[^\s"']{6,}""",
     "access_key": r"AKIA[A-Z0-9]{16}\b",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}\b",
@@ -67,12 +67,13 @@ def _surrogate(entities: DataFrame, key: str) -> DataFrame:
     out = (entities.withColumn("kept", kept)
            .withColumn("rest", F.expr("substring(value, length(kept) + 1)"))
            .withColumn("seed", F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "value", "attempt"), 256))
-           .withColumn("hex", F.expr("rest RLIKE '^[0-9a-f]+$'"))
+           .withColumn("hex", F.expr("rest RLIKE '^([0-9a-f]+|[0-9A-F]+)$'"))
            # Formats with little room grow by a character after every eight collisions.
            .withColumn("shape", F.expr("concat(IF(kind = 'email', regexp_extract(rest, '^[^@]+@[^.]+', 0), rest), "
                                        "repeat('0', CAST(attempt DIV 8 AS INT)))")))
     out = out.withColumn("same_shape", F.expr(f"""array_join(transform(split(shape, ''), (c, i) -> CASE
-        WHEN kind = 'secret' AND hex THEN substring('0123456789abcdef', CAST(1 + {_pick('seed', 'i', 16)} AS INT), 1)
+        WHEN kind = 'secret' AND hex THEN substring(IF(rest RLIKE '[A-F]', '0123456789ABCDEF', '0123456789abcdef'),
+            CAST(1 + {_pick('seed', 'i', 16)} AS INT), 1)
         WHEN c RLIKE '[0-9]' AND kind = 'phone' AND NOT coalesce(get(split(shape, ''), i - 1) RLIKE '[0-9]', false)
             THEN {_letters('2', '9')}
         WHEN c RLIKE '[0-9]' THEN {_letters('0', '9')}

@@ -167,6 +167,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert new[41][:-1] in new[40] and new[41][:-1] != new[43] and new[42].endswith("version 3.0, CC BY-NC 4.0")
 
 
+def test_names_of_secrets_in_any_case(spark):
+    # Made-up secrets.
+    texts = [(1, 'TOKEN = "9233A8EC01BD" here'), (2, "API_KEY=Zk81mQx7 here"), (3, "Password: hunter2hunter here"),
+             (4, "Api-Key: 77aa01bc here"), (5, "SECRET SANTA: a TOKEN of thanks")]
+    new = {r.doc_id: r.text for r in replace_personal_data(table(spark, texts), "key").collect()}
+    assert new[1] != texts[0][1] and re.fullmatch(r'TOKEN = "[0-9A-F]{12}" here', new[1])
+    assert new[2] != texts[1][1] and re.fullmatch(r"API_KEY=[A-Z][a-z]\d\d[a-z][A-Z][a-z]\d here", new[2])
+    assert new[3] != texts[2][1] and re.fullmatch(r"Password: [a-z]{6}\d[a-z]{6} here", new[3])
+    assert new[4] != texts[3][1] and re.fullmatch(r"Api-Key: [0-9a-f]{8} here", new[4])
+    assert new[5] == texts[4][1]
+
+
 def test_line_rules_match_direct_counts(spark):
     menu = "Home | News | Shop | About | Contact"
     texts = ODD + [(50, prose(1) + "\n" + menu + "\n" + prose(2)), (51, "\n".join([menu] * 12)),

@@ -25,6 +25,8 @@ TREES = 16       # sorted orders; order t starts at value t * HASHES / TREES
 PREFIX = 4       # values that candidates must share at the start of an order
 NEIGHBOURS = 4   # next rows compared with each row of an order
 CENTRES = 3      # central members compared with all others of a region
+DEPTHS = [PREFIX << k for k in range(7) if PREFIX << k <= HASHES]  # prefixes that make up regions
+SALTS = 32       # parts into which the rows of a region are dealt to meet its centres
 SLACK = 0.25     # how far an estimate may fall below the threshold: over five standard errors
 
 
@@ -57,6 +59,15 @@ def _signatures(size: int):
     return sign
 
 
+def _usual(signatures: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """The most frequent value at each place."""
+    return np.array([np.bincount(c, weights, 256).argmax() for c in signatures.T], np.uint8)
+
+
+def _central(signatures: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    return np.argsort(-(signatures == usual).sum(1), kind="stable")[:CENTRES]
+
+
 def _region_pairs(rows: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """Candidate row pairs of one block of an order: close neighbours, and centres of regions."""
     n = len(rows)
@@ -70,9 +81,7 @@ def _region_pairs(rows: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarra
     regions = [(a, b + 1, PREFIX) for a, b in zip(edges[::2], edges[1::2]) if b - a >= NEIGHBOURS]
     while regions:
         a, b, depth = regions.pop()
-        part = rows[a:b, 1:]
-        usual = np.array([np.bincount(c, minlength=256).argmax() for c in part.T], np.uint8)
-        centres = a + np.argsort(-(part == usual).sum(1), kind="stable")[:CENTRES]
+        centres = a + _central(rows[a:b, 1:], _usual(rows[a:b, 1:]))
         left.append(np.repeat(centres, b - a))
         right.append(np.tile(np.arange(a, b), len(centres)))
         # A large region is searched again below, by longer prefixes.
@@ -88,14 +97,49 @@ def _region_pairs(rows: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarra
     return i[keep], j[keep]
 
 
+def _found(role: str, a: pa.Array, b: pa.Array, alike: pa.Array | None = None,
+           place: pa.Array | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([role] * len(a), pa.string()), a, b, pa.nulls(len(a), pa.float64()) if alike is None else alike,
+         pa.nulls(len(a), pa.binary()) if place is None else place], ["role", "a", "b", "alike", "place"])
+
+
+def _open_regions(rows: np.ndarray, nodes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Regions at either end of a block, which may go on in other blocks: their rows, and a summary of each."""
+    n = len(rows)
+    member = np.zeros(n, bool)
+    head, tail = n, 0
+    regions, summaries, sizes = [], [], []
+    for depth in DEPTHS:
+        head = int((rows[:head, :depth + 1] == rows[0, :depth + 1]).all(1).sum())
+        tail = n - int((rows[tail:, :depth + 1] == rows[-1, :depth + 1]).all(1).sum())
+        for a, b in {(0, head), (tail, n)}:
+            member[a:b] = True
+            usual = _usual(rows[a:b, 1:])
+            centres = a + _central(rows[a:b, 1:], usual)
+            regions.append(rows[a, :depth + 1].tobytes())
+            summaries.append(usual.tobytes() + np.concatenate((rows[centres, 1:], nodes[centres]), 1).tobytes())
+            sizes.append(float(b - a))
+    node, summary = binary_column(nodes[member]), pa.array(summaries, pa.binary())
+    yield _found("member", node, node, place=binary_column(rows[member]))
+    yield _found("region", summary, summary, pa.array(sizes), pa.array(regions, pa.binary()))
+
+
 def _candidates(floor: float):
-    """Candidate pairs of sorted rows; the first and last rows of each partition follow, with their place."""
+    """Candidate pairs of sorted rows, and what lies at the borders of batches and partitions.
+
+    Besides each "pair" with its estimate there are the first and last rows of a partition ("end"), and the rows
+    ("member") and summaries ("region") of regions that may cross a border.  All but pairs have a place and a = b.
+    """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, nodes = np.zeros((0, HASHES + 1), np.uint8), np.zeros((0, 16), np.uint8)
         first = rows, nodes
         for batch in batches:
+            if not batch.num_rows:
+                continue
             new = (binary_rows(batch.column("place"), np.uint8, HASHES + 1),
                    binary_rows(batch.column("node"), np.uint8, 16))
+            yield from _open_regions(*new)
             if len(first[0]) < NEIGHBOURS:
                 first = tuple(np.concatenate((x, y))[:NEIGHBOURS] for x, y in zip(first, new))
             # The last rows before this batch are still neighbours of its first ones.
@@ -105,17 +149,57 @@ def _candidates(floor: float):
             i, j = _region_pairs(rows, floor)
             # Orders rotate the signature, which leaves the share of equal values as it is.
             alike = (rows[i, 1:] == rows[j, 1:]).mean(1)
-            yield pa.RecordBatch.from_arrays(
-                [binary_column(nodes[i]), binary_column(nodes[j]), pa.array(alike), pa.nulls(len(i), pa.binary())],
-                ["a", "b", "alike", "place"])
+            yield _found("pair", binary_column(nodes[i]), binary_column(nodes[j]), pa.array(alike))
         for place, node in (first, (rows[-NEIGHBOURS:], nodes[-NEIGHBOURS:])):
-            yield pa.RecordBatch.from_arrays(
-                [binary_column(node), binary_column(node), pa.nulls(len(node), pa.float64()), binary_column(place)],
-                ["a", "b", "alike", "place"])
+            yield _found("end", binary_column(node), binary_column(node), place=binary_column(place))
 
     return pair
 
 
+def _choose_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The central members of each whole region, from the summaries of its parts."""
+    for batch in batches:
+        chosen = []
+        for parts in batch.column("parts").to_pylist():
+            usual = _usual(np.frombuffer(b"".join(p["a"][:HASHES] for p in parts), np.uint8).reshape(-1, HASHES),
+                           np.array([p["alike"] for p in parts]))
+            members = np.frombuffer(b"".join(p["a"][HASHES:] for p in parts), np.uint8).reshape(-1, HASHES + 16)
+            chosen.append(members[_central(members[:, :HASHES], usual)].tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("region"), pa.array(chosen, pa.binary())], ["region", "centres"])
+
+
+def _meet_centres(floor: float):
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = binary_rows(batch.column("place"), np.uint8, HASHES + 1)
+            node = binary_rows(batch.column("node"), np.uint8, 16)
+            centres = binary_rows(batch.column("centres"), np.uint8, CENTRES * (HASHES + 16))
+            for centre in np.split(centres, CENTRES, 1):
+                alike = (place[:, 1:] == centre[:, :HASHES]).mean(1)
+                keep = (alike >= floor) & (node != centre[:, HASHES:]).any(1)
+                yield pa.RecordBatch.from_arrays(
+                    [binary_column(node[keep]), binary_column(centre[keep, HASHES:]), pa.array(alike[keep])],
+                    ["a", "b", "alike"])
+
+    return meet
+
+
+def _central_pairs(found: DataFrame, floor: float) -> DataFrame:
+    """Candidate pairs of the centres of regions that cross borders with all rows of their region."""
+    # Neighbours cover smaller regions, and a region in one part has met its centres there.
+    regions = (found.where("role = 'region'").groupBy(F.col("place").alias("region"))
+               .agg(F.sort_array(F.collect_list(F.struct("a", "alike"))).alias("parts"), F.sum("alike").alias("rows"))
+               .where((F.size("parts") > 1) & (F.col("rows") > NEIGHBOURS)).select("region", "parts"))
+    centres = staged(regions.mapInArrow(_choose_centres, "region binary, centres binary"), "near-dedup-centres")
+    salted = centres.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    members = found.where("role = 'member'").select(
+        F.col("a").alias("node"), "place", F.pmod(F.xxhash64("a"), F.lit(SALTS)).cast("int").alias("salt"),
+        F.explode(F.array(*[F.substring("place", 1, depth + 1) for depth in DEPTHS])).alias("region"))
+    return (members.join(salted, ["region", "salt"]).select("node", "place", "centres")
+            .mapInArrow(_meet_centres(floor), "a binary, b binary, alike double")
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("alike").alias("alike")))
+
+
 def _as_sets(size: int):
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -167,17 +251,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.concat(F.unhex(F.lit(f"{t:02x}")), F.substring("signature", 1 + step * t, HASHES),
                  F.substring("signature", 1, step * t)) for t in range(TREES)])
     forest = nodes.select("node", F.explode(orders).alias("place")).repartitionByRange("place", "node")
-    search = _candidates(percent / 100 - SLACK), "a binary, b binary, alike double, place binary"
+    floor = percent / 100 - SLACK
+    search = _candidates(floor), "role string, a binary, b binary, alike double, place binary"
     found = staged(
         forest.sortWithinPartitions("place", "node").mapInArrow(*search)
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "place")
+        .groupBy("role", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "place")
         .agg(F.max("alike").alias("alike")), "near-dedup-candidates")
     # Neighbours on either side of a partition border meet here: a few rows of each partition, by order.
-    borders = (found.where("place IS NOT NULL").select(F.col("a").alias("node"), "place")
+    borders = (found.where("role = 'end'").select(F.col("a").alias("node"), "place")
                .repartition(F.substring("place", 1, 1)).sortWithinPartitions("place", "node"))
-    across = staged(borders.mapInArrow(*search).where("place IS NULL"), "near-dedup-borders")
-    pairs = found.where("place IS NULL").unionByName(across).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike")
+    across = staged(borders.mapInArrow(*search).where("role = 'pair'"), "near-dedup-borders")
+    central = staged(_central_pairs(found, floor), "near-dedup-central")
+    pairs = found.where("role = 'pair'").unionByName(across).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").unionByName(central)
 
     wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
               .join(nodes.select("node", "sample"), "node")

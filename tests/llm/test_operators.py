@@ -118,6 +118,26 @@ def test_near_duplicates_meet_across_partition_borders(spark, monkeypatch):
     assert got == {i: i - (i + 1) % 2 for i, _ in texts}
 
 
+def test_near_duplicates_of_one_base_text_meet_it_in_any_batch(spark):
+    # The copies are alike to the base text only, and lie in many batches and partitions.
+    rnd = random.Random(5)
+    base = prose("base", 600).split()
+    texts = [(1, " ".join(base))]
+    for k in range(2, 400):
+        copy = list(base)
+        for place in rnd.sample(range(600), 13):
+            copy[place] = f"w{k}x{place}"
+        texts.append((k, " ".join(copy)))
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "16")
+    try:
+        got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, texts), 3, 85).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert got == {i: 1 for i, _ in texts}
+
+
 def test_token_counts_and_cache(spark):
     from sentencepiece import SentencePieceProcessor
 

@@ -18,6 +18,7 @@ from featureworks.llm.sentencepiece_codec import encode_documents
 from featureworks.llm.surrogates import replace_personal_data
 from featureworks.llm.tables import read
 from featureworks.llm.token_counts import count_tokens
+from featureworks.llm.web_archives import read_archives, write_archives
 from featureworks.session import work_path
 
 
@@ -81,3 +82,10 @@ def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Texts of all documents with personal data replaced by surrogates."""
     return replace_personal_data(read(spark, folder, "documents").select("doc_id", "text"), surrogate_key())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold, read back from them."""
+    archives = work_path(spark, "web-archives")
+    return (read_archives(write_archives(read(spark, folder, "pages"), archives), archives, payloads=False)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"))

@@ -6,6 +6,7 @@ import os
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureworks.llm.decontaminate import contained_items
 from featureworks.llm.language_model import score_texts
@@ -19,6 +20,7 @@ from featureworks.llm.surrogates import replace_personal_data
 from featureworks.llm.tables import read
 from featureworks.llm.token_counts import count_tokens
 from featureworks.llm.web_archives import read_archives, write_archives
+from featureworks.llm.whitening import whiten
 from featureworks.session import work_path
 
 
@@ -89,3 +91,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_path(spark, "web-archives")
     return (read_archives(write_archives(read(spark, folder, "pages"), archives), archives, payloads=False)
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per embedding and component (up to 32): the whitened entry and what describes its component.
+
+    A deviation beyond the range of long is null; whiten() has it in full.
+    """
+    return (whiten(read(spark, folder, "embeddings"))
+            .select("vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "explained",
+                    "identity_error", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+                    F.get("explained", F.col("place")).alias("explained"), "identity_error"))

@@ -18,6 +18,7 @@ from featureworks.llm.repeated_passages import repeated_passages
 from featureworks.llm.sentencepiece_codec import encode_documents
 from featureworks.llm.surrogates import replace_personal_data
 from featureworks.llm.tables import read
+from featureworks.llm.token_alignment import align_tokens
 from featureworks.llm.token_counts import count_tokens
 from featureworks.llm.web_archives import read_archives, write_archives
 from featureworks.llm.whitening import whiten
@@ -103,3 +104,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
                     "identity_error", F.posexplode("whitened").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
                     F.get("explained", F.col("place")).alias("explained"), "identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary overlap in every document."""
+    return align_tokens(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"),
+                        tokenizer("piece_bpe_32k.model"))

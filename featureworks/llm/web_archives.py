@@ -123,7 +123,10 @@ class ArchiveWriter:
 
 
 def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields by lower-case name, block) of every record of an archive.  A cut or damaged archive fails."""
+    """(header fields by lower-case name, block) of every record of an archive.
+
+    Damaged records fail; an archive cut off inside a frame can end without its last records.
+    """
     import zstandard
 
     head = stream.read(8)
@@ -224,9 +227,10 @@ def _read(folder: str, payloads: bool):
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
             return pa.RecordBatch.from_arrays(columns, names)
 
-        for path in (p for b in batches for p in b.column("path").to_pylist()):
+        for path, records in (a for b in batches for a in zip(*(c.to_pylist() for c in b.columns))):
             with store.open_input_file(path) as stream:
                 for fields, block in read_records(stream):
+                    records -= 1
                     if fields["warc-type"] == "warcinfo":
                         continue
                     head, _, payload = block.partition(b"\r\n\r\n")
@@ -242,6 +246,8 @@ def _read(folder: str, payloads: bool):
                     if held > 1 << 22:
                         yield batch()
                         rows, held = [], 0
+            if records:
+                raise ValueError(f"{path} lacks {records} of the records written to it")
         if rows:
             yield batch()
 
@@ -256,6 +262,6 @@ def read_archives(archives: DataFrame, folder: str, id_type: str = "long", paylo
     that size and digest; null for revisits) and payload (null for revisits, and everywhere without `payloads`).
     """
     of = lambda c: F.col(c).cast(id_type).alias(c)
-    return (archives.select("path").mapInArrow(_read(folder, payloads), "page_id string, url string, record_type string, "
+    return (archives.select("path", "records").mapInArrow(_read(folder, payloads), "page_id string, url string, record_type string, "
             "refers_to string, payload_bytes long, payload_digest string, intact boolean, payload binary")
             .select(of("page_id"), "url", "record_type", of("refers_to"), "payload_bytes", "payload_digest", "intact", "payload"))

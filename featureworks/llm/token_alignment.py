@@ -24,9 +24,11 @@ from featureworks.llm.tables import staged
 from featureworks.llm.tokenizers import MARK, Memory, splits_at_spaces
 
 PIECE = 1 << 16  # ends merged at a time
-SLICE = 1 << 22  # bytes of text whose id pairs are counted together
+SLICE = 1 << 21  # bytes of text whose id pairs are counted together
 # Neither tokenizer joins a space to what stands before it, unless that is white space too.
 _CUT = re.compile(rf"(?<=[^\s{MARK}]) ")
+_SPACED = re.compile(rf"[ {MARK}]|\s\Z")
+ROW = 200        # parts encoded in one call
 
 
 def merge_path(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
@@ -104,35 +106,54 @@ class Pair:
                         for i in range(n) for end in ends]
         self.cut = splits_at_spaces(pieces)
         self.space = self.b.piece_to_id(MARK)
+        self.leading = [np.array([s[:1] == b" " for s in surface]) for surface in self.surfaces]
         self.changed: set[str] = set()
         self.memory = Memory(self._encode)
 
-    def _bytes(self, side: int, ids: bytes) -> bytes:
-        return b"".join(map(self.surfaces[side].__getitem__, np.frombuffer(ids, np.int32).tolist()))
-
-    def _encode(self, parts: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        a = self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)
+    def _both(self, text: str) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Ids of a text by A, to which a space is added, and by B, and whether both spell it."""
+        a = np.array(self.a.encode(" " + text, add_special_tokens=False).ids, np.int32)
         # An empty part is a space at the end of a text.
-        b = [ids if p else [self.space] for p, ids in zip(parts, self.b.encode(parts, num_threads=1))]
-        for part, x, y in zip(parts, a, b):
-            x, y = np.array(x.ids, np.int32).tobytes(), np.array(y, np.int32).tobytes()
-            if not self._bytes(0, x) == self._bytes(1, y) == b" " + part.encode():
-                self.changed.add(part)
-            yield x, y
-
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
-        """Ids of both tokenizers for each text; none where either loses bytes of the text."""
+        b = np.array(self.b.encode(text) if text else [self.space], np.int32)
+        return a, b, self._spelt(0, a) == self._spelt(1, b) == b" " + text.encode()
+
+    def _spelt(self, side: int, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.surfaces[side].__getitem__, ids.tolist()))
+
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part: those of A, then those of B, which follow on A's vocabulary."""
+        known = {}
+        plain = [p for p in parts if p and not _SPACED.search(p)] if self.cut else []
+        # Many short calls are slow, so plain parts are encoded in rows and cut at the tokens that start with a space.
+        for i in range(0, len(plain), ROW):
+            row = plain[i:i + ROW]
+            a, b, same = self._both(" ".join(row))
+            cuts = [np.append(np.flatnonzero(lead[ids]), len(ids)).tolist() for lead, ids in zip(self.leading, (a, b))]
+            if same and len(cuts[0]) == len(cuts[1]) == len(row) + 1:
+                a, b = a.tobytes(), (b + len(self.surfaces[0])).tobytes()
+                for part, i_a, j_a, i_b, j_b in zip(row, cuts[0], cuts[0][1:], cuts[1], cuts[1][1:]):
+                    known[part] = a[4 * i_a:4 * j_a] + b[4 * i_b:4 * j_b]
+        for part in parts:
+            if part not in known:
+                a, b, same = self._both(part)
+                known[part] = a.tobytes() + (b + len(self.surfaces[0])).tobytes()
+                if not same:
+                    self.changed.add(part)
+        return [known[p] for p in parts]
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids by A and by B of all texts, and where each text's begin; none where either loses bytes of the text."""
         words = [(_CUT.split(t) if self.cut else [t]) if t else [] for t in texts]
         known = self.memory.learn(chain.from_iterable(words))
-        out = []
-        for text, w in zip(texts, words):
-            pairs = [known[x] for x in w]
-            ids = b"".join([x for x, _ in pairs]), b"".join([y for _, y in pairs])
-            if self.changed and not self.changed.isdisjoint(w):
-                if not self._bytes(0, ids[0]) == self._bytes(1, ids[1]) == b" " + text.encode():
-                    ids = b"", b""
-            out.append(ids)
-        return out
+        ids = []
+        for text, parts in zip(texts, words):
+            lost = self.changed and not self.changed.isdisjoint(parts) and not self._both(text)[2]
+            ids.append(b"" if lost else b"".join(map(known.__getitem__, parts)))
+        at = _first([len(x) // 4 for x in ids])
+        ids = np.frombuffer(b"".join(ids), np.int32)
+        of_b = ids >= len(self.surfaces[0])
+        first_b = _first(of_b)[at]
+        return ids[~of_b], ids[of_b] - len(self.surfaces[0]), at - first_b, first_b
 
 
 @lru_cache(maxsize=2)
@@ -154,10 +175,8 @@ def _align(model_a: bytes, model_b: bytes, schema: pa.Schema):
         pair = _pair(model_a, model_b)
         part = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(slices(batches, SLICE)):
-            encoded = pair.encode(batch.column("text").to_pylist())
-            a, b = (np.frombuffer(b"".join(ids), np.int32) for ids in zip(*encoded))
+            a, b, first_a, first_b = pair.encode(batch.column("text").to_pylist())
             # Both cover the same bytes of every text, so the ends of all texts can be merged in one go.
-            first_a, first_b = (_first([len(ids) // 4 for ids in side]) for side in zip(*encoded))
             ends_a, ends_b = np.cumsum(pair.sizes[0][a]), np.cumsum(pair.sizes[1][b])
             left, right, both = overlaps(ends_a, ends_b)
             links = np.searchsorted(left, first_a)

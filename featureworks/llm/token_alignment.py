@@ -8,13 +8,14 @@ two pieces is stitched together.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ SLICE = 1 << 21  # bytes of text whose id pairs are counted together
 # Neither tokenizer joins a space to what stands before it, unless that is white space too.
 _CUT = re.compile(rf"(?<=[^\s{MARK}]) ")
 _SPACED = re.compile(rf"[ {MARK}]|\s\Z")
+# How byte-level vocabularies cut a text into words before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ROW = 200        # parts encoded in one call
 
 
@@ -102,17 +105,22 @@ class Pair:
         self.surfaces = surface_a, surface_b
         self.sizes = [np.array([len(s) for s in surface], np.int64) for surface in self.surfaces]
         # How a token is written in a list of groups, inside and at the end of its side of a group.
-        self.written = [f"{i}{end}".encode() for n, ends in ((len(surface_a), ",|"), (len(surface_b), ",;"))
-                        for i in range(n) for end in ends]
+        written = np.array([f"{i}{end}" for n, ends in ((len(surface_a), ",|"), (len(surface_b), ",;"))
+                            for i in range(n) for end in ends], "S")
+        self.written = written.view(np.uint8).reshape(len(written), -1)  # short ones end in zeros
         self.cut = splits_at_spaces(pieces)
         self.space = self.b.piece_to_id(MARK)
         self.leading = [np.array([s[:1] == b" " for s in surface]) for surface in self.surfaces]
         self.changed: set[str] = set()
         self.memory = Memory(self._encode)
+        self.quick = _same_by_ranks(json.loads(a), surface_a)
 
     def _both(self, text: str) -> tuple[np.ndarray, np.ndarray, bool]:
         """Ids of a text by A, to which a space is added, and by B, and whether both spell it."""
-        a = np.array(self.a.encode(" " + text, add_special_tokens=False).ids, np.int32)
+        if self.quick and text.isascii():
+            a = np.array(self.quick.encode_ordinary(" " + text), np.int32)
+        else:
+            a = np.array(self.a.encode(" " + text, add_special_tokens=False).ids, np.int32)
         # An empty part is a space at the end of a text.
         b = np.array(self.b.encode(text) if text else [self.space], np.int32)
         return a, b, self._spelt(0, a) == self._spelt(1, b) == b" " + text.encode()
@@ -125,6 +133,7 @@ class Pair:
         known = {}
         plain = [p for p in parts if p and not _SPACED.search(p)] if self.cut else []
         # Many short calls are slow, so plain parts are encoded in rows and cut at the tokens that start with a space.
+        plain.sort(key=str.isascii)
         for i in range(0, len(plain), ROW):
             row = plain[i:i + ROW]
             a, b, same = self._both(" ".join(row))
@@ -141,21 +150,59 @@ class Pair:
                     self.changed.add(part)
         return [known[p] for p in parts]
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, which are encoded one by one, and how many each text has."""
+        texts = pc.fill_null(texts, "")
+        if not self.cut:
+            return texts, np.ones(len(texts), np.int64)
+        parts = pc.split_pattern(texts, " ")
+        # Where a space follows another space, white space or a literal mark, it stays with that.
+        kept = np.flatnonzero(pc.match_substring_regex(texts, rf"(^|[\s\pZ\x0b\x1c-\x1f\x85{MARK}]) "))
+        if len(kept):
+            cut = pa.array([_CUT.split(t) for t in texts.take(pa.array(kept)).to_pylist()], parts.type)
+            place = np.arange(len(texts))
+            place[kept] = len(texts) + np.arange(len(kept))
+            parts = pa.concat_arrays([parts, cut]).take(pa.array(place))
+        return parts.flatten(), pc.list_value_length(parts).to_numpy()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids by A and by B of all texts, and where each text's begin; none where either loses bytes of the text."""
-        words = [(_CUT.split(t) if self.cut else [t]) if t else [] for t in texts]
-        known = self.memory.learn(chain.from_iterable(words))
-        ids = []
-        for text, parts in zip(texts, words):
-            lost = self.changed and not self.changed.isdisjoint(parts) and not self._both(text)[2]
-            ids.append(b"" if lost else b"".join(map(known.__getitem__, parts)))
-        at = _first([len(x) // 4 for x in ids])
-        ids = np.frombuffer(b"".join(ids), np.int32)
+        parts, counts = self._parts(texts)
+        parts = pc.dictionary_encode(parts)
+        place, words = parts.indices.to_numpy(), parts.dictionary.to_pylist()
+        known = self.memory.learn(words)
+        ids = [known[w] for w in words]
+        sizes, ids = np.array([len(x) // 4 for x in ids], np.int32), np.frombuffer(b"".join(ids), np.int32)
+        used = np.repeat(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) > 0, counts)
+        if self.changed:
+            odd = np.array([w in self.changed for w in words])[place]
+            for i in np.unique(np.repeat(np.arange(len(texts)), counts)[odd]).tolist():
+                if not self._both(texts[i].as_py() or "")[2]:
+                    used[counts[:i].sum():counts[:i + 1].sum()] = False
+        take = np.where(used, sizes[place], 0)
+        ends = np.cumsum(take)
+        shift = (_first(sizes)[place] - ends + take).astype(np.int32)
+        ids = ids[np.arange(ends[-1] if len(ends) else 0, dtype=np.int32) + np.repeat(shift, take)]
+        at = np.append(0, ends)[_first(counts)]
         of_b = ids >= len(self.surfaces[0])
         first_b = _first(of_b)[at]
         return ids[~of_b], ids[of_b] - len(self.surfaces[0]), at - first_b, first_b
 
 
+def _same_by_ranks(file: dict, surfaces: list[bytes]):
+    """A faster encoder with the same merges, or None where the file asks for more than merges in id order."""
+    from tiktoken import Encoding
+
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    model, special = file["model"], {t["id"] for t in file["added_tokens"]}
+    merged = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
+    if (file["normalizer"] or file["pre_tokenizer"] != plain or model.get("ignore_merges") or model["dropout"]
+            or [model["vocab"].get(m) for m in merged] != list(range(256, 256 + len(merged)))):
+        return None
+    return Encoding("merges", pat_str=WORDS, special_tokens={},
+                    mergeable_ranks={s: i for i, s in enumerate(surfaces) if i not in special})
+
+
 @lru_cache(maxsize=2)
 def _pair(a: bytes, b: bytes) -> Pair:
     return Pair(a, b)
@@ -175,7 +222,7 @@ def _align(model_a: bytes, model_b: bytes, schema: pa.Schema):
         pair = _pair(model_a, model_b)
         part = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(slices(batches, SLICE)):
-            a, b, first_a, first_b = pair.encode(batch.column("text").to_pylist())
+            a, b, first_a, first_b = pair.encode(batch.column("text"))
             # Both cover the same bytes of every text, so the ends of all texts can be merged in one go.
             ends_a, ends_b = np.cumsum(pair.sizes[0][a]), np.cumsum(pair.sizes[1][b])
             left, right, both = overlaps(ends_a, ends_b)
@@ -189,15 +236,25 @@ def _align(model_a: bytes, model_b: bytes, schema: pa.Schema):
             before_b, upto_a = np.append(0, shared_b + 1), shared_a + 1
             written[np.arange(len(a)) + before_b[np.cumsum(last_a) - last_a]] = 2 * a + last_a
             written[np.arange(len(b)) + upto_a[np.cumsum(last_b) - last_b]] = 2 * (b + len(pair.surfaces[0])) + last_b
-            at = first_a + first_b
-            digests = [hashlib.sha256(b"".join(map(pair.written.__getitem__, written[i:j].tolist()))[:-1]).hexdigest()
-                       if i < j else "" for i, j in zip(at[:-1], at[1:])]
-
-            pairs, place = np.unique((a[left].astype(np.int64) << 32) | b[right], return_inverse=True)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(links))
-            held, times = np.unique(text * len(pairs) + place, return_counts=True)
-            text, place = np.divmod(held, max(len(pairs), 1))
-            at = np.searchsorted(text, np.arange(batch.num_rows + 1))
+            written = pair.written[written]
+            shown = written > 0
+            at = _first(shown.sum(axis=1))[first_a + first_b]
+            written = written[shown].tobytes()
+            digests = [hashlib.sha256(written[i:j - 1]).hexdigest() if i < j else "" for i, j in zip(at[:-1], at[1:])]
+
+            # One sort by pair and text gives the distinct pairs, the texts of each, and how often each text has it.
+            width, n_texts = len(pair.surfaces[1]), batch.num_rows
+            key = (a[left] * np.int64(width) + b[right]) * n_texts + np.repeat(np.arange(n_texts), np.diff(links))
+            key.sort()
+            start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+            times = np.diff(np.append(start, len(key)))
+            pairs, text = np.divmod(key[start], n_texts)
+            new = np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]
+            place, pairs = np.cumsum(new) - 1, pairs[new]
+            texts = np.bincount(place, minlength=len(pairs))
+            by_text = np.argsort(text.astype(np.uint16) if n_texts <= 1 << 16 else text, kind="stable")
+            place, times = place[by_text], times[by_text]
+            at = _first(np.bincount(text, minlength=n_texts))
 
             def rows(**columns) -> pa.RecordBatch:
                 n = len(next(iter(columns.values())))
@@ -211,8 +268,8 @@ def _align(model_a: bytes, model_b: bytes, schema: pa.Schema):
                        times=_lists(times, at, pa.int32()))
             if len(pairs):
                 whole = np.array([0, len(pairs)])
-                yield rows(pairs=_lists(pairs, whole, pa.int64()),
-                           texts=_lists(np.bincount(place, minlength=len(pairs)), whole, pa.int32()))
+                yield rows(pairs=_lists((pairs // width << 32) | pairs % width, whole, pa.int64()),
+                           texts=_lists(texts, whole, pa.int32()))
 
     return align
 

@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("(not set)", "(none)", "not available in demo dataset")
 # Unicode white space as Python's str.split() sees it, for collapsing runs.
 WHITESPACE_RUN = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
+JSON_END = "end of text"
 QUOTES_AND_BRACES = "[\"'{}]"
 
 
 def json_map(c: str | Column) -> Column:
     """Parse a JSON object into a string map; invalid text or a non-object gives NULL.
 
-    The parser ignores what follows a complete value.  Inside brackets the text has
-    to be one complete value itself.
+    The parser ignores what follows a complete value, so the text is followed by a second value, which
+    is only found where the first one ends with the text.
     """
     col = F.col(c) if isinstance(c, str) else c
-    one = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>",
-                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
+    both = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{JSON_END}":""}}]')), "array<map<string,string>>",
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & F.map_contains_key(F.get(both, F.lit(1)), F.lit(JSON_END))
+    return F.when(whole, F.get(both, F.lit(0)))
 
 
 def nullify_markers(c: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

@@ -1,5 +1,5 @@
 """File sources and sinks: CSV with header, typed records, whitespace tables,
-quoted CSV with embedded JSON, delimited text rewriting, recursive text
+delimited text rewriting, recursive text
 merging, staged Parquet, prediction export and model persistence.
 
 Readers take explicit schemas where one is known (inference costs a pass
@@ -39,12 +39,6 @@ def read_records(spark: SparkSession, path: str, schema: str, key: Column | None
     return df.withColumn("key", key.cast("string")) if key is not None else df
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV whose quoted cells hold commas and JSON with doubled quotes."""
-    return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", False).csv(path))
-
-
 def read_whitespace_table(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]],
                           row_id: str = "rowId") -> DataFrame:
     """Lines split on runs of white space, empty lines skipped, fields typed, rows numbered

@@ -123,20 +123,26 @@ def has_letter(column: pa.Array) -> np.ndarray:
     return found
 
 
-def train_network(docs: DataFrame, sample_documents: int = 4000, sample_bytes: int = 1024) -> ByteNetwork | None:
+def train_network(docs: DataFrame, sample_documents: int = 4000, sample_bytes: int = 1024,
+                  least_of_language: int = 50) -> ByteNetwork | None:
     """Fit the network on documents with a language that are not held out; None where there are none.
 
-    The fit uses at most `sample_documents` documents, in the order of a hash of their id and text, and of
-    each at most `sample_bytes` characters from its middle: the driver holds a bounded sample.
+    The languages are those of all such documents.  Each gives about `sample_documents` divided by their number, but no
+    fewer than `least_of_language`, or all that it has: those whose hash of id and text is low enough.  Of each,
+    the fit uses at most `sample_bytes` characters from the middle, so the driver holds a bounded sample.
     """
-    middle = F.greatest(F.lit(1), (F.length("text") / 2 - sample_bytes / 2).cast("int"))
-    rows = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out("doc_id", 4))
-            .select("lang", F.substring("text", middle, F.lit(sample_bytes)).alias("text"),
-                    F.xxhash64("doc_id", "text").alias("place"))
-            .orderBy("place", "lang", "text").limit(sample_documents).collect())
-    languages = sorted({r.lang for r in rows})
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / F.lit(2.0 ** 63)
+    docs = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out("doc_id", 4))
+    counts = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     if not languages:
         return None
+    wanted = max(sample_documents / len(languages), least_of_language)
+    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, wanted / counts[lang])])
+    middle = F.greatest(F.lit(1), (F.length("text") / 2 - sample_bytes / 2).cast("int"))
+    rows = (docs.where(place < shares[F.col("lang")])
+            .select("lang", F.substring("text", middle, F.lit(sample_bytes)).alias("text"), place.alias("place")).collect())
+    rows.sort(key=lambda r: (r.place, r.lang, r.text))  # the same order in every run
     windows, classes = [], []
     for row in rows:
         data = np.frombuffer(row.text.encode(), np.uint8)

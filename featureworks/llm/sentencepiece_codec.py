@@ -96,9 +96,11 @@ class Codec:
         own.update(zip(other, (np.array(e.ids, np.int32) for e in self._batch(other))))
         out = []
         for word, ids in zip(words, self.other.encode(words, num_threads=1)):
-            if own[word].tolist() != ids:
+            got = own[word]
+            if got.tolist() != ids:
                 self.differing.add(word)
-            out.append(np.array(ids if word else [self.space], np.int32).tobytes())  # empty: a space at the end of a text
+                got = np.array(ids, np.int32)
+            out.append(got.tobytes() if word else np.int32(self.space).tobytes())  # empty: a space at the end of a text
         return out
 
     def _batch(self, texts: list[str]) -> list:

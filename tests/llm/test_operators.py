@@ -300,3 +300,14 @@ def test_empty_tables(spark):
                 score_quality(docs, labels), identify_languages(docs), score_texts(docs), contained_items(docs, items),
                 drop_contaminated(docs, items), repeated_passages(docs)):
         assert out.count() == 0
+
+
+def test_rare_language_is_learned(spark):
+    rare = "sana talo vesi kala metsä järvi yö päivä kirja ilta kuusi hyvä suuri pieni nyt".split()
+    texts = [(i, prose(i, 40, rare if i % 400 == 7 else EN if i % 2 else DE)) for i in range(1, 16001)]
+    lang = lambda i: "fi" if i % 400 == 7 else "en" if i % 2 else "de"
+    docs = table(spark, texts, lang)
+    got = identify_languages(docs, sample_documents=400).where("held_out").collect()
+    found = [r for r in got if r.doc_id % 400 == 7]
+    assert found and sum(r.lang_pred == "fi" for r in found) >= 0.8 * len(found)
+    assert sum(r.lang_pred == lang(r.doc_id) for r in got) >= 0.95 * len(got)

@@ -18,23 +18,22 @@ from pyspark.sql import functions as F
 from featureworks.llm.arrays import binary_column, binary_rows, shingles, slices, text_bytes, word_hashes
 from featureworks.llm.tables import staged
 
-GRAM = 10    # words whose hash selects a suffix and leads its sort key
-PLACE = 17   # bytes of a sort key: direction, the first ten words, and two times ten words beyond
+GRAM = 10  # words whose hash selects a suffix and leads its sort key
 
 
 def _suffixes(least_words: int):
+    """Two sort keys for every suffix: its first ten words, then a byte for each word after or before them.
+
+    A key reaches as far as a passage of the wanted length can, so suffixes sort by how many words they share.
+    """
     window = least_words - GRAM + 1
+    reach = np.arange(least_words - GRAM)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, first, _ = word_hashes(*text_bytes(batch.column("text")))
             counts = np.diff(first)
             runs, at = shingles(words, first, GRAM, short=False)
-            # One value for every word; the last words of a text start no run of ten.
-            grams = np.zeros(len(words) + 3 * GRAM, np.uint64)
-            owner = np.repeat(np.arange(len(counts)), counts)
-            inside = np.arange(len(words)) - first[owner] <= counts[owner] - GRAM
-            grams[:len(words)][inside] = runs
             text = np.repeat(np.arange(len(counts)), np.diff(at))
             if len(runs) >= window:
                 views = np.lib.stride_tricks.sliding_window_view(runs, window)
@@ -44,43 +43,71 @@ def _suffixes(least_words: int):
                 chosen = np.unique(whole + low)
             else:
                 chosen = np.zeros(0, np.int64)
-            word = np.flatnonzero(inside)[chosen]
-            place = np.zeros((2, len(word), PLACE), np.uint8)
-            bytes_of = lambda x: np.ascontiguousarray(x.astype(">u8")).view(np.uint8).reshape(-1, 8)
-            for direction, step in enumerate((GRAM, -GRAM)):
+            text = text[chosen]
+            word = first[text] + chosen - at[text]
+            place = np.zeros((2, len(word), 1 + 8 + len(reach)), np.uint8)
+            place[:, :, 1:9] = np.ascontiguousarray(runs[chosen].astype(">u8")).view(np.uint8).reshape(-1, 8)
+            letters = (words >> np.uint64(56)).astype(np.uint8)
+            for direction, near in enumerate((word[:, None] + GRAM + reach, word[:, None] - 1 - reach)):
+                same = (near >= first[text][:, None]) & (near < first[text + 1][:, None])
                 place[direction, :, 0] = direction
-                place[direction, :, 1:9] = bytes_of(grams[word])
-                for k in (1, 2):
-                    near = word + k * step
-                    same = (near >= first[text[chosen]]) & (near < first[text[chosen] + 1])
-                    place[direction, :, 5 + 4 * k:9 + 4 * k] = bytes_of(np.where(same, grams[near], 0))[:, :4]
-            key = batch.column("text_key").take(pa.array(text[chosen]))
+                place[direction, :, 9:] = np.where(same, letters[np.where(same, near, 0)], 0) if len(word) else 0
+            key = batch.column("text_key").take(pa.array(text))
             for direction in (0, 1):
                 yield pa.RecordBatch.from_arrays(
-                    [binary_column(place[direction]), key, pa.array((word - first[text[chosen]]).astype(np.int32))],
+                    [binary_column(place[direction]), key, pa.array((word - first[text]).astype(np.int32))],
                     ["place", "text_key", "word"])
 
     return select
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sorted suffixes with the same first words: each with the last one of another text."""
-    place, key, word = np.zeros((0, PLACE), np.uint8), np.zeros((0, 16), np.uint8), np.zeros(0, np.int64)
+    """Pairs of sorted suffixes with the same first words: each with the nearest ones of other texts.
+
+    Pairs have no place.  Rows with a place are the first and last ones of the partition, whose neighbours may
+    lie in another.
+    """
+    def pairs(i, j):
+        same = (place[i, :9] == place[j, :9]).all(1)
+        i, j = i[same], j[same]
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(i), pa.binary()), binary_column(key[i]), binary_column(key[j]), pa.array(word[i] - word[j])], names)
+
+    def ends(rows):
+        return pa.RecordBatch.from_arrays(
+            [binary_column(place[rows]), binary_column(key[rows]), pa.nulls(len(place[rows]), pa.binary()),
+             pa.array(word[rows])], names)
+
+    names = ["place", "a", "b", "shift"]
+    place = key = word = None
     for batch in batches:
-        place = np.concatenate((place, binary_rows(batch.column("place"), np.uint8, PLACE)))
-        key = np.concatenate((key, binary_rows(batch.column("text_key"), np.uint8, 16)))
-        word = np.concatenate((word, batch.column("word").to_numpy()))
-        if not len(word):
+        if not batch.num_rows:
             continue
-        new_text = np.concatenate(([True], (key[1:] != key[:-1]).any(1)))
-        other = np.maximum.accumulate(np.where(new_text, np.arange(len(key)), 0)) - 1
-        i = np.flatnonzero(other >= 0)
-        i = i[(place[i, :9] == place[other[i], :9]).all(1)]
-        a, b = key[i], key[other[i]]
-        yield pa.RecordBatch.from_arrays(
-            [binary_column(a), binary_column(b), pa.array(word[i] - word[other[i]])], ["a", "b", "shift"])
-        keep = [x for x in (other[-1], len(word) - 1) if x >= 0]
-        place, key, word = place[keep], key[keep], word[keep]
+        width = len(batch.column("place")[0].as_py())
+        new = (binary_rows(batch.column("place"), np.uint8, width), binary_rows(batch.column("text_key"), np.uint8, 16),
+               batch.column("word").to_numpy().astype(np.int64))
+        opening = place is None
+        old = 0 if opening else len(word)
+        place, key, word = new if opening else (np.concatenate(x) for x in zip((place, key, word), new))
+        # Equal texts have equal suffixes, which count once.
+        other_text = np.concatenate(([True], (key[1:] != key[:-1]).any(1)))
+        fresh = other_text.copy()
+        fresh[1:] |= (word[1:] != word[:-1]) | (place[1:] != place[:-1]).any(1)
+        place, key, word, other_text = place[fresh], key[fresh], word[fresh], other_text[fresh]
+        starts, run = np.flatnonzero(other_text), np.cumsum(other_text) - 1
+        rows = np.arange(len(word))
+        before = starts[run] - 1
+        known = (rows >= old) & (before >= 0)
+        yield pairs(rows[known], before[known])
+        after = np.append(starts, 0)[run + 1]
+        known = (after >= old) & (after > rows + 1)
+        yield pairs(after[known], rows[known])
+        if opening:
+            yield ends(slice(0, after[0] + 1 if after[0] else None))
+        last = max(starts[-1] - 1, 0)
+        place, key, word = place[last:], key[last:], word[last:]
+    if place is not None:
+        yield ends(slice(None))
 
 
 def _extend(least_words: int):
@@ -122,9 +149,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     suffixes = (docs.select("text_key", "text")
                 .mapInArrow(_suffixes(least_words), "place binary, text_key binary, word int")
                 .repartitionByRange("place", "text_key", "word").sortWithinPartitions("place", "text_key", "word"))
+    search = (_neighbours, "place binary, a binary, b binary, shift long")
+    found = staged(suffixes.mapInArrow(*search), "passage-neighbours")
+    # Neighbours on either side of a partition border meet here: a few rows of each partition, by direction.
+    borders = (found.where("place IS NOT NULL").select("place", F.col("a").alias("text_key"), F.col("shift").alias("word"))
+               .repartition(F.substring("place", 1, 1)).sortWithinPartitions("place", "text_key", "word"))
     swap = F.col("a") > F.col("b")
     pairs = staged(
-        suffixes.mapInArrow(_neighbours, "a binary, b binary, shift long")
+        found.unionByName(borders.mapInArrow(*search)).where("place IS NULL")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
                 F.when(swap, -F.col("shift")).otherwise(F.col("shift")).alias("shift"))
         .groupBy("a", "b").agg(F.collect_set("shift").alias("shifts")), "passage-pairs")

@@ -292,6 +292,22 @@ def test_repeated_passages_match_all_windows(spark):
     assert got == want and {90, 91} < set(got) and 92 not in got
 
 
+def test_passages_around_a_common_text_are_found(spark):
+    # All texts share 45 words; each pair of texts shares five more before and five after them.
+    common = prose("common", 45).rstrip(".")
+    texts = [(1 + k, f"{prose(k, 60)} {prose(f'b{k // 2}', 5)} {common} {prose(f'a{k // 2}', 5)} {prose(k + 900, 60)}")
+             for k in range(600)]
+    found = {r.doc_id for r in repeated_passages(table(spark, texts)).collect()}
+    assert found == set(range(1, 601))
+
+
+def test_passage_twice_in_one_text(spark):
+    passage = prose("p", 50)
+    texts = [(1, f"{passage} {prose(1, 70)} {passage}"), (2, f"{prose(2, 30)} {passage}")]
+    got = {(r.doc_id, r.start_word, r.end_word) for r in repeated_passages(table(spark, texts)).collect()}
+    assert got == {(1, 0, 50), (1, 120, 170), (2, 30, 80)}
+
+
 def test_empty_tables(spark):
     docs = table(spark, [(1, "x")]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-SENTENCE_END = r"[.!?…。！？]"
+SENTENCE_END = r"[.!?…。！？｡．।॥؟۔։።፧။។៕།᠃]"
+# Scripts whose prose often has no mark at the end of a sentence.
+UNMARKED = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\p{IsArabic}]"
 MARK = r"[#*$%&|<>»•·]"  # symbols, and what separates the entries of a menu
 LEAST_SENTENCE = 50  # characters; shorter lines may be headings
 SHORT_LINE = 200  # characters; longer lines are prose that may mention such phrases
 # Phrases of page furniture: consent notices, calls to act, and site footers.
-BOILERPLATE = (r"(?i)\b(cookie policy|privacy policy|terms of (use|service)|all rights reserved|accept cookies|"
+BOILERPLATE = (r"(?iu)(?<!\p{L})(cookie policy|privacy policy|terms of (use|service)|all rights reserved|accept cookies|"
                r"sign up for|subscribe to our|click here|read more|skip to content|back to top|"
-               r"javascript is disabled|share on (facebook|twitter)|powered by)\b")
+               r"javascript is disabled|share on (facebook|twitter)|powered by|"
+               r"alle rechte vorbehalten|datenschutzerklärung|cookies akzeptieren|hier klicken|weiterlesen|nach oben|"
+               r"tous droits réservés|politique de confidentialité|accepter les cookies|cliquez ici|lire la suite|"
+               r"todos los derechos reservados|política de (privacidad|cookies)|aceptar cookies|haga clic aquí|leer más|"
+               r"все права защищены|политика конфиденциальности|читать далее)(?!\p{L})")
 
 
 def failing_line(line: Column) -> Column:
@@ -26,7 +32,7 @@ def failing_line(line: Column) -> Column:
     return (
         (20 * F.regexp_count(line, F.lit(MARK)) > F.length(line))
         | ((F.length(line) < SHORT_LINE) & line.rlike(BOILERPLATE))
-        | ((F.length(line) >= LEAST_SENTENCE) & ~line.rlike(SENTENCE_END)))
+        | ((F.length(line) >= LEAST_SENTENCE) & ~line.rlike(f"{SENTENCE_END}|{UNMARKED}")))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from featureworks.llm.tables import staged
 
+# One or more titles, after which a name follows.
+TITLES = (r"(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Sir|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)"
+          r"(?![\p{L}\p{N}])\.? )+")
 # What is looked for, in order of precedence.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -21,14 +24,13 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}\b|\(\d{3}\) ?\d{3}-\d{4}\b|\d{3}[.-]\d{3}[.-]\d{4}\b",
     "card": r"\d(?:[ -]?\d){12,18}\b",
     "social": r"\d{3}-\d{2}-\d{4}\b",
-    "person": (r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b\.?"
-               r"(?: \p{Lu}[\p{L}'’-]+){1,3}"),
+    "person": TITLES + r"\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+){0,2}",
 }
 # Entities never start inside a word, which spares most places of a text the search.
 ENTITY = "(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + ")"
 # The part of an entity that stays: country codes, the issuer's digit, the name of a secret, a title.
 KEPT = {"phone": r"^\+\d{1,3}", "card": r"^\d", "iban": "^[A-Z]{2}", "access_key": "^AKIA",
-        "secret": r"""^[^=:]*[=:]\s*["']?""", "person": r"^[\p{L}]+\.? "}
+        "secret": r"""^[^=:]*[=:]\s*["']?""", "person": "^" + TITLES}
 FEMALE = r"^(Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
 # Syllables of made-up names, by script.
 LATIN = ["ba", "den", "fo", "gar", "hel", "jo", "kar", "len", "mi", "nor", "pe", "ro", "sal", "tem", "vi", "wen"]
@@ -121,10 +123,24 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     raise RuntimeError("some formats have fewer possible values than the data has entities")
 
 
+def _with_names(found: DataFrame) -> DataFrame:
+    """Adds names, the words of all names in a text with their surrogates, and pattern, which finds entities and names.
+
+    A person named once with a title is often named without it later.
+    """
+    bare = lambda c: F.split(F.regexp_replace(c, KEPT["person"], ""), " ")
+    people = F.filter(F.map_entries("surrogates"), lambda e: e["key"].rlike(f"^(?:{PATTERNS['person']})$"))
+    found = found.withColumn("names", F.array_sort(F.flatten(F.transform(people, lambda e: F.arrays_zip(
+        bare(e["key"]).alias("name"), bare(e["value"]).alias("surrogate"))))))
+    names = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join("names.name", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return found.withColumn("pattern", F.when(F.size("names") > 0, names).otherwise(ENTITY))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """docs with every detected entity in `text` replaced; all other columns and rows stay as they are.
 
-    Null, empty and clean texts do not change.  The key decides the surrogates: with the same key and the same
+    The words of a name that follows a title are replaced wherever they stand in that text.  Null, empty and clean
+    texts do not change.  The key decides the surrogates: with the same key and the same
     documents they come out the same.  It is part of the query plan, so keep plans and event logs as safe as the key.
     """
     names = docs.columns
@@ -139,10 +155,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     surrogates = assign_surrogates(pairs.select("value").distinct(), key)
     maps = (pairs.join(surrogates, "value").groupBy("text_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates")))
-    between = F.split(F.col("row.text").cast("string"), ENTITY, -1)
-    changed = found.join(maps, "text_key").select("row", "entities", "surrogates", between.alias("between")).select(
-        F.col("row").withField("text", F.array_join(F.zip_with(
-            "between", F.transform("entities", lambda e: F.col("surrogates")[e]),
-            lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).alias("row"))
+    text = F.col("row.text").cast("string")
+    changed = _with_names(found.join(maps, "text_key")).select(
+        "row", "surrogates", "names", F.split(text, F.col("pattern"), -1).alias("between"),
+        F.regexp_extract_all(text, F.col("pattern"), F.lit(0)).alias("entities"))
+    surrogate = lambda e: F.coalesce(
+        F.col("surrogates")[e], F.get("names.surrogate", F.array_position("names.name", e).cast("int") - 1))
+    changed = changed.select(F.col("row").withField("text", F.array_join(F.zip_with(
+        "between", F.transform("entities", surrogate), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).alias("row"))
     clean = whole.where(~F.coalesce(text.rlike(ENTITY), F.lit(False)))
     return clean.unionByName(changed).select("row.*")

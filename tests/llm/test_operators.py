@@ -271,6 +271,27 @@ def test_benchmark_items_inside_long_texts(spark):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
 
 
+def test_names_are_replaced_without_their_title_too(spark):
+    # People and texts made up for the test.
+    texts = [(1, "Mr. John Smith wrote. Later Smith left, and John's car too. Smithson stayed."),
+             (2, "Prof. Dr. Smith met Frau Weber; Weber sent weber@mail.test a note."), (3, "A smith named Smith.")]
+    new = {r.doc_id: r.text for r in replace_personal_data(table(spark, texts), "key").collect()}
+    first, last = re.match(r"Mr\. (\w+) (\w+) wrote", new[1]).groups()
+    assert new[1] == f"Mr. {first} {last} wrote. Later {last} left, and {first}'s car too. Smithson stayed."
+    assert "John" not in (first, last) and "Smith" not in (first, last)
+    assert new[2].startswith(f"Prof. Dr. {last} met Frau ") and "Weber" not in new[2] and "weber@" not in new[2]
+    assert new[3] == texts[2][1]
+
+
+def test_prose_of_any_script_is_kept(spark):
+    # Ordinary sentences in Hindi, Arabic, Thai and Amharic.
+    lines = ["यह पुस्तक हमारे गाँव के पुराने बाज़ार और उसके लोगों की कहानी है।", "هذا الكتاب يحكي قصة السوق القديم في قريتنا وأهلها الطيبين منذ زمن",
+             "หนังสือ เล่มนี้ เล่าเรื่อง ตลาดเก่า ใน หมู่บ้าน ของเรา และ ผู้คน ที่นั่น มานาน", "ይህ መጽሐፍ ስለ መንደራችን አሮጌ ገበያ እና ስለ ሰዎቹ ታሪክ ይናገራል ብዙ ዘመን።"]
+    texts = [(i, line) for i, line in enumerate(lines, 1)]
+    texts.append((9, "Home Products Services Contact About Careers Press Help Login Register Basket Orders"))
+    assert {r.doc_id: r.kept for r in clean_lines(table(spark, texts)).collect()} == {1: True, 2: True, 3: True, 4: True, 9: False}
+
+
 def test_repeated_passages_match_all_windows(spark):
     shared = [prose(f"s{k}", 70) for k in range(3)]
     texts = ODD + [(70 + k, f"{prose(k, 90)} {shared[k % 3]} {prose(k + 50, 80)}") for k in range(9)]

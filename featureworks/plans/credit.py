@@ -60,7 +60,7 @@ def ratio_features(apps: DataFrame) -> DataFrame:
     median joined back; the fallback for an undefined score spread is one
     scalar over all kept rows.
     """
-    kept = apps.where(F.col("code_gender") != "XNA").withColumn(
+    kept = apps.where(~F.col("code_gender").eqNullSafe("XNA")).withColumn(
         "days_employed", F.when(F.col("days_employed") != NOT_EMPLOYED, F.col("days_employed")))
     by_org = kept.groupBy("organization_type").agg(
         F.percentile("amt_income_total", 0.5).alias("inc_by_org"))
@@ -420,7 +420,7 @@ def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
 APPLICATION_RATIOS_SQL = """
 WITH kept AS (
   SELECT * REPLACE (CASE WHEN days_employed <> 365243 THEN days_employed END AS days_employed)
-  FROM applications WHERE code_gender <> 'XNA'),
+  FROM applications WHERE code_gender IS DISTINCT FROM 'XNA'),
 org AS (SELECT organization_type, quantile_cont(amt_income_total, 0.5) AS inc_by_org
         FROM kept GROUP BY 1),
 base AS (

@@ -196,15 +196,42 @@ def session_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reformat_session_dates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Raw records with the date rewritten to yyyy-MM-dd, written as tab-separated text lines."""
+    """Raw records with the date rewritten to yyyy-MM-dd, also written as text, one line each.
+
+    In the text, tabs separate the fields, ``\\N`` stands for NULL, and tabs, line breaks and backslashes inside a field are
+    written as ``\\t``, ``\\n``, ``\\r`` and ``\\\\``.
+    """
     raw = raw_sessions(spark, folder)
-    out = raw.withColumn("date", F.date_format(parse_compact_date(F.col("date")), "yyyy-MM-dd"))
-    out = out.select(*RAW_COLUMNS)
-    out_dir = out_dir or work_path(spark, "session_dates")
-    opts = {"sep": "\t", "nullValue": "\\N", "escapeQuotes": "true", "header": "false"}
-    out.write.mode("overwrite").options(**opts).csv(out_dir)
-    schema = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
-    return spark.read.schema(schema).options(**opts).csv(out_dir)
+    out = raw.withColumn("date", F.date_format(parse_compact_date(F.col("date")), "yyyy-MM-dd")).select(*RAW_COLUMNS)
+
+    def field(c: str) -> Column:
+        text = F.col(c)
+        for char, written in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+            text = F.replace(text, F.lit(char), F.lit(written))
+        return F.coalesce(text, F.lit("\\N"))
+
+    out.select(F.concat_ws("\t", *map(field, RAW_COLUMNS)).alias("value")).write.mode("overwrite").text(
+        out_dir or work_path(spark, "session_dates"))
+    return out
+
+
+def session_split_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per sessionId, with the totals of sessions split at midnight added up.
+
+    Replayed rows count once.  What cannot be added comes from a part with the first date.
+    """
+    parts = raw_sessions(spark, folder).distinct()
+    totals = json_map(F.col("totals"))
+    others = [c for c in RAW_COLUMNS if c not in ("sessionId", "date", "totals")]
+    # Equal first dates are settled by the other values, so the result does not depend on the order of rows.
+    opening = F.struct(F.col("date").isNull().alias("undated"), "date", *others)
+    parts = parts.select("sessionId", "date", opening.alias("opening"), totals.alias("totals"))
+    merged = parts.groupBy("sessionId").agg(
+        F.count("*").alias("parts"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        *[F.sum(F.try_element_at("totals", F.lit(k)).try_cast("double")).alias(k) for k in JSON_KEYS["totals"]],
+        F.min("opening").alias("opening"))
+    return merged.select("sessionId", "parts", "first_date", "last_date", *JSON_KEYS["totals"],
+                         *[F.col(f"opening.{c}") for c in others])
 
 
 def visitor_revisit_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,3 +406,17 @@ SELECT channelGrouping,
   rows
 FROM p
 """
+
+_OTHER_COLUMNS = [c for c in RAW_COLUMNS if c not in ("sessionId", "date", "totals")]
+SESSION_SPLIT_SESSIONS_SQL = f"""
+WITH parts AS (SELECT DISTINCT {', '.join(RAW_COLUMNS)} FROM ga_sessions),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sessionId ORDER BY date NULLS LAST,
+                               {', '.join(f'{c} NULLS FIRST' for c in _OTHER_COLUMNS)}) AS place FROM parts),
+sums AS (
+  SELECT sessionId, count(*) AS parts, min(date) AS first_date, max(date) AS last_date,
+         {', '.join(f"sum(TRY_CAST(json_extract_string(totals, '$.{k}') AS DOUBLE)) AS {k}" for k in JSON_KEYS["totals"])}
+  FROM parts GROUP BY sessionId)
+SELECT sums.*, {', '.join(_OTHER_COLUMNS)}
+FROM sums JOIN ranked ON ranked.sessionId IS NOT DISTINCT FROM sums.sessionId AND place = 1
+"""

@@ -14,6 +14,7 @@ CASES = [
     (S.visitor_lookback_aggregates, S.VISITOR_LOOKBACK_AGGREGATES_SQL),
     (S.visitor_revisit_gaps, S.VISITOR_REVISIT_GAPS_SQL),
     (S.label_encode, S.LABEL_ENCODE_SQL),
+    (S.session_split_sessions, S.SESSION_SPLIT_SESSIONS_SQL),
 ]
 MARKERS = {"(not set)", "(none)", "not available in demo dataset"}
 
@@ -75,3 +76,18 @@ def test_clean_keywords_laws(spark, root):
         assert r["clean"] == r["clean"].strip() and "  " not in r["clean"]
         assert not re.search(r"[\"'{}]", r["clean"])
         assert r["folded"] == r["clean"].lower()
+
+
+def test_reformatted_records_keep_every_character(spark, tmp_path):
+    # Records made up for the test, with characters that delimited text uses itself.
+    odd = [" padded ", "two\nlines\r", "a\tb", "back\\slash\\N", '"quoted', "", None]
+    rows = [[v, d] + odd[k:] + odd[:k] + ["x"] * 3 for k, (v, d) in enumerate(
+        [("Direct", "20250301"), (" Social\n", "20250230"), (None, None), ("\\N", " 20250301")])]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in S.RAW_COLUMNS)).write.parquet(f"{tmp_path}/ga_sessions.parquet")
+    out = S.reformat_session_dates(spark, str(tmp_path), f"{tmp_path}/text")
+    want = {("2025-03-01" if d == "20250301" else None, *[v, *rest]) for v, d, *rest in rows}
+    assert {(r.date, *[r[c] for c in S.RAW_COLUMNS if c != "date"]) for r in out.collect()} == want
+    plain = {"t": "\t", "n": "\n", "r": "\r", "\\": "\\"}
+    read = lambda f: None if f == "\\N" else re.sub(r"\\(.)", lambda m: plain[m[1]], f)
+    lines = [list(map(read, r.value.split("\t"))) for r in spark.read.text(f"{tmp_path}/text").collect()]
+    assert {(d, v, *rest) for v, d, *rest in lines} == want

@@ -2,7 +2,8 @@
 
 A short test item shares little with a long document as a whole, so items are partitioned by
 size, and each size class is searched in windows of the documents that are little longer than
-its items.  A window whose MinHash values meet an item's is a candidate.
+its items.  A window whose MinHash values meet an item's is a candidate.  Items of a few shingles, which
+share too little with any window, are looked up by their shingles instead.
 """
 
 from __future__ import annotations
@@ -24,16 +25,22 @@ FILTER_BITS = 22    # of the table that answers most look-ups
 
 
 class _Index:
-    """MinHash values of one block of items, by size class."""
+    """MinHash values of one block of items, by size class, and shingles of the items too small for a class."""
 
-    def __init__(self, ids: list, sets: list[np.ndarray]):
+    def __init__(self, ids: list, sets: list[np.ndarray], percent: int):
         self.ids, self.sets = ids, sets
         self.multipliers = seeds(HASHES, 2000)
         sizes = np.array([len(s) for s in sets])
         half = SMALLEST * 2 ** np.maximum(0, np.ceil(np.log2(sizes / (2 * SMALLEST)))).astype(int)
         self.classes = {}
-        for h in np.unique(half):
-            members = np.flatnonzero(half == h)
+        # A text that lacks all of these shingles of an item lacks too many of them.
+        spare = (100 - percent) * sizes // 100
+        few = sorted((shingle, i) for i in np.flatnonzero(sizes < SMALLEST) for shingle in sets[i][:spare[i] + 1])
+        self.few = np.array([shingle for shingle, _ in few], np.uint64), np.array([i for _, i in few], np.int64)
+        self.few_seen = np.zeros(1 << FILTER_BITS, bool)
+        self.few_seen[self.few[0] >> np.uint64(64 - FILTER_BITS)] = True
+        for h in np.unique(half[sizes >= SMALLEST]):
+            members = np.flatnonzero((half == h) & (sizes >= SMALLEST))
             low = np.array([[(sets[i] * m).min() for m in self.multipliers] for i in members], np.uint64)
             keys = mix(low + np.arange(HASHES, dtype=np.uint64)).ravel()
             order = np.argsort(keys, kind="stable")
@@ -42,10 +49,15 @@ class _Index:
             self.classes[int(h)] = keys[order], np.repeat(members, HASHES)[order], seen
 
     def candidates(self, values: np.ndarray, at: np.ndarray) -> set[tuple[int, int]]:
-        """(text, item) pairs of which a window and the item share a MinHash value."""
+        """(text, item) pairs of which a window and the item share a MinHash value, or the text a small item's shingle."""
         texts = np.flatnonzero(np.diff(at))
         found: set[tuple[int, int]] = set()
-        if not len(texts):
+        keys, items = self.few
+        places = np.flatnonzero(self.few_seen[values >> np.uint64(64 - FILTER_BITS)])
+        lows, highs = (np.searchsorted(keys, values[places], side) for side in ("left", "right"))
+        for text, a, b in zip(np.searchsorted(at, places, "right") - 1, lows, highs):
+            found.update((int(text), int(i)) for i in items[a:b])
+        if not len(texts) or not self.classes:
             return found
         counts = -(-np.diff(at)[texts] // SMALLEST)
         first = np.concatenate(([0], np.cumsum(counts)))
@@ -118,7 +130,7 @@ def _remove(*how):
     return remove
 
 
-def _blocks(items: DataFrame, shingle_words: int, size: int) -> Iterator[_Index]:
+def _blocks(items: DataFrame, shingle_words: int, percent: int, size: int) -> Iterator[_Index]:
     """Indexes of at most `size` items each, of those that have a shingle."""
     rows = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator()
     while block := list(islice(rows, size)):
@@ -126,7 +138,7 @@ def _blocks(items: DataFrame, shingle_words: int, size: int) -> Iterator[_Index]
         values, at = distinct(*shingles(words, first, shingle_words, short=False))
         full = np.flatnonzero(np.diff(at))
         if len(full):
-            yield _Index([block[i][0] for i in full], [values[at[i]:at[i + 1]] for i in full])
+            yield _Index([block[i][0] for i in full], [values[at[i]:at[i + 1]] for i in full], percent)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -141,13 +153,13 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, p
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, containment double"
     found = [docs.mapInArrow(_find(index, shingle_words, percent), schema)
-             for index in _blocks(items, shingle_words, block_items)]
+             for index in _blocks(items, shingle_words, percent, block_items)]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80,
                       block_items: int = 20_000) -> DataFrame:
     """docs without the rows that contained_items reports; columns stay as they are."""
-    for index in _blocks(items, shingle_words, block_items):
+    for index in _blocks(items, shingle_words, percent, block_items):
         docs = docs.mapInArrow(_remove(index, shingle_words, percent), docs.schema)
     return docs

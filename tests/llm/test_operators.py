@@ -271,6 +271,22 @@ def test_benchmark_items_inside_long_texts(spark):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
 
 
+def test_items_of_any_size_match_brute_force(spark):
+    long_texts = {k: prose(f"long{k}", 1500).split() for k in range(40)}
+    grams = lambda w: {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+    items = []
+    for k in range(600):
+        item = long_texts[k % 40][k:k + 5 + k % 12]
+        if k % 5 == 0:
+            item[-1] = "changed"
+        items.append((k, " ".join(item)))
+    want = {(d, i) for d, w in long_texts.items() for i, t in items
+            if 100 * len(grams(w) & grams(t.split())) >= 80 * len(grams(t.split()))}
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in long_texts.items()], "doc_id long, text string")
+    got = contained_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want and len(want) > 480
+
+
 def test_names_are_replaced_without_their_title_too(spark):
     # People and texts made up for the test.
     texts = [(1, "Mr. John Smith wrote. Later Smith left, and John's car too. Smithson stayed."),

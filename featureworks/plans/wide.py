@@ -176,7 +176,7 @@ def _leak_inputs(df: DataFrame) -> DataFrame:
     flagged = with_flags(df)
     real = flagged.where(~F.col("synthetic"))
     hits = first_hits(real, "id", "seq", MAX_LAGS)
-    return (flagged.join(hits, "id", "left")
+    return (flagged.join(hits.hint("merge"), "id", "left")
             .withColumn("fallback", nonzero_log_mean(F.col("vals"))))
 
 

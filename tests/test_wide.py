@@ -124,3 +124,9 @@ def test_leak_report_matches_brute_force(spark, root, scale):
             correct += comp > 0 and comp == y
         assert got[L]["found"] == found
         assert got[L]["score"] == pytest.approx(np.sqrt(np.mean(errs)), rel=1e-9)
+
+
+def test_leaks_never_send_a_table_through_the_driver(spark, root):
+    df = W._leak_inputs(W._wide(spark, os.path.join(root, "sf0.001")))
+    assert df.collect()
+    assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from featureworks.functions import columns as C
 from featureworks.operators import aggregates as A
 from featureworks.operators import sets as S
 from featureworks.operators.modeling import standardize
+from featureworks.session import bounded_partitions
 
 
 def test_select_prefix_cast(spark):
@@ -62,3 +63,9 @@ def test_standardize_population_centred(spark):
     df = spark.createDataFrame([(1.0,), (3.0,)], "x double")
     got = [r["x"] for r in standardize(df, ["x"], center=True, ddof=0, digits=6).collect()]
     assert sorted(got) == [-1.0, 1.0]
+
+
+def test_partitions_are_bounded_by_rows(spark):
+    rows = spark.range(1000).coalesce(1)
+    assert bounded_partitions(rows, 100).rdd.getNumPartitions() == 10
+    assert bounded_partitions(rows, 1000).rdd.getNumPartitions() == 1

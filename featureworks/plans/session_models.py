@@ -19,7 +19,7 @@ from featureworks.operators.aggregates import log_space_rollup
 from featureworks.operators.encoding import fit_encoder, infer_roles
 from featureworks.operators.modeling import cross_validate, make_estimator
 from featureworks.plans.sessions import REVENUE_UNIT, SCORE_FROM, flat_sessions
-from featureworks.session import work_path
+from featureworks.session import bounded_partitions, work_path
 
 log = logging.getLogger(__name__)
 NOT_FEATURES = ["fullVisitorId", "sessionId", "visitId", "date", "totals_transactionRevenue",
@@ -41,7 +41,8 @@ def session_revenue_model(spark: SparkSession, folder: str, out_dir: str | None
     roles = infer_roles(predictors)
     enc = fit_encoder(train, roles)
     keep = ["fullVisitorId", "label"]
-    data = enc.transform(train, keep).withColumn(
+    # Encoded rows are far larger than the files they come from.
+    data = enc.transform(bounded_partitions(train), keep).withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(7), F.col("fullVisitorId")), F.lit(3)).cast("int")).cache()
     ev = RegressionEvaluator(labelCol="label", metricName="rmse")
     board = []

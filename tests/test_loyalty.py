@@ -74,3 +74,14 @@ def test_loyalty_features_match_pandas(spark, root, scale):
         assert got[card][f"{s}_purchase_date_list"] == sorted(t["purchase_date"].astype("int64") // 1000)
         checked += 1
     assert checked > 0
+
+
+def test_bounded_partitions_keep_equal_keys_together(spark):
+    from featureworks.session import bounded_partitions
+    rows = spark.range(1000).selectExpr("id % 50 AS a", "id % 100 AS b")
+    parts = bounded_partitions(rows, rows_each=50, keys=["a"])
+    assert parts.rdd.getNumPartitions() >= 20
+    counted = parts.groupBy("a", "b").count()
+    # The rows are dealt out once, in as many partitions as they need.
+    assert counted._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert [r["count"] for r in counted.collect()] == [10] * 100
